@@ -69,42 +69,34 @@ def fit_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
 
 
 def exploration_lines(curated: DataFrame) -> DataFrame:
-    """The twenty lines of the exploration in one scan: two overall-media lines and
-    three lines per position, every grid position present even without rows."""
+    """The twenty lines of the exploration from one aggregate: a rollup over the
+    position gives the per-position sums and the overall sums in a single pass.
+    Every grid position is present, with n = 0 when it has no rows."""
     spark = curated.sparkSession
-    in_grid = curated.filter(F.col("posicao_id").isin(*GRID_POSITIONS))
-    per_pos = in_grid.groupBy("posicao_id").agg(
-        *[s for i, (_, x, y) in enumerate(PER_POSITION_LINES) for s in _fit_sums(x, y, f"_{i}")]
-    )
-    overall = curated.agg(*_fit_sums("preco_inicial", "media_num", "_o"))
+    sums = [s for i, (_, x, y) in enumerate(PER_POSITION_LINES) for s in _fit_sums(x, y, f"_{i}")]
+    rolled = curated.rollup("posicao_id").agg(*sums, F.grouping("posicao_id").alias("_total"))
+    per_pos = rolled.filter((F.col("_total") == 0) & F.col("posicao_id").isin(*GRID_POSITIONS))
+    overall = rolled.filter(F.col("_total") == 1).drop("posicao_id")
     positions = spark.createDataFrame([(p,) for p in GRID_POSITIONS], "posicao_id string")
-    grid = positions.join(per_pos, "posicao_id", "left")
-    parts = []
-    for i, (chart, x, y) in enumerate(PER_POSITION_LINES):
-        parts.append(
-            grid.select(
-                F.lit(chart).alias("chart"), "posicao_id", F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
-                _line_struct(f"_{i}").alias("line"),
-            )
-        )
-    parts.append(
-        overall.select(
-            F.lit("media_all").alias("chart"), F.lit(None).cast("string").alias("posicao_id"),
-            F.lit("preco_inicial").alias("x_column"), F.lit("media_num").alias("y_column"),
-            _line_struct("_o").alias("line"),
-        )
-    )
-    parts.append(
-        grid.filter(F.col("posicao_id") == "gol").select(
-            F.lit("media_gol").alias("chart"), "posicao_id",
-            F.lit("preco_inicial").alias("x_column"), F.lit("media_num").alias("y_column"),
-            _line_struct("_0").alias("line"),
+    grid = positions.join(per_pos.drop("_total"), "posicao_id", "left").withColumn("_total", F.lit(0))
+    rows = grid.unionByName(overall.withColumn("posicao_id", F.lit(None).cast("string")))
+    media = PER_POSITION_LINES[0]
+
+    def entry(chart: str, i: int, x: str, y: str, when: Column) -> Column:
+        return F.when(
+            when,
+            F.struct(
+                F.lit(chart).alias("chart"), F.col("posicao_id").alias("posicao_id"),
+                F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), _line_struct(f"_{i}").alias("line"),
+            ),
         )
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("chart", "posicao_id", "x_column", "y_column", "line.*")
+
+    is_pos = F.col("_total") == 0
+    entries = [entry(chart, i, x, y, is_pos) for i, (chart, x, y) in enumerate(PER_POSITION_LINES)]
+    entries.append(entry("media_gol", 0, media[1], media[2], is_pos & (F.col("posicao_id") == "gol")))
+    entries.append(entry("media_all", 0, media[1], media[2], ~is_pos))
+    exploded = rows.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return exploded.select("e.chart", "e.posicao_id", "e.x_column", "e.y_column", "e.line.*")
 
 
 def regression_summary(lines: DataFrame) -> DataFrame:
