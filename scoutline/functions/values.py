@@ -63,5 +63,5 @@ def two_decimals(col: Column | str) -> Column:
     )
     text = rounded.cast("decimal(38,2)").cast("string")
     return F.when(v.isNull() | shortest.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), text)
+        F.concat(F.when(v.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit("")), text)
     )
