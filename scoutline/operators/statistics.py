@@ -9,6 +9,7 @@ shuffle. Degenerate lines (fewer than two pairs, no spread) give nulls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -165,3 +166,84 @@ def quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[floa
 def approx_distinct(df: DataFrame, value: str, by: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per group."""
     return df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("players"))
+
+
+def _poisson_thresholds(kmax: int = 12) -> list[float]:
+    """Cumulative probabilities of Poisson(1) for k = 0..kmax."""
+    out, acc = [], 0.0
+    for k in range(kmax + 1):
+        acc += math.exp(-1.0) / math.factorial(k)
+        out.append(acc)
+    return out
+
+
+def _poisson_weight(u: Column) -> Column:
+    """A Poisson(1) draw from a uniform ``u`` by the inverse distribution function."""
+    expr = None
+    for k, p in enumerate(_poisson_thresholds()):
+        expr = F.when(u < p, F.lit(k)) if expr is None else expr.when(u < p, F.lit(k))
+    return expr.otherwise(F.lit(len(_poisson_thresholds())))
+
+
+def bootstrap_bands(
+    curated: DataFrame, n_boot: int = 1000, points: int = 100, level: float = 0.95, seed: int = 42
+) -> DataFrame:
+    """The resampled band around each exploration line, as the charts draw it.
+
+    Each row enters resample b with a Poisson(1) weight drawn from a hash of the
+    row and b (the Poisson bootstrap, which resamples in parallel without
+    gathering rows). Weighted moment sums per position and resample give every
+    resample's lines in one aggregate; the band at each grid point is the
+    central ``level`` interval of the resampled fitted values. The work is
+    rows * n_boot; ``regression_bands`` is the one-pass alternative.
+    """
+    rows = curated.withColumn("_row", F.monotonically_increasing_id())
+    boots = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
+    u = F.pmod(F.xxhash64(F.col("_row"), F.col("b"), F.lit(seed)), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    weighted = boots.withColumn("w", _poisson_weight(u)).filter(F.col("w") > 0)
+    sums = []
+    for i, (_, x, y) in enumerate(PER_POSITION_LINES):
+        both = F.col(x).isNotNull() & F.col(y).isNotNull()
+        w = F.when(both, F.col("w")).otherwise(0)
+        xx, yy = F.col(x).cast("double"), F.col(y).cast("double")
+        sums += [
+            F.sum(w).alias(f"_{i}w"), F.sum(w * xx).alias(f"_{i}x"), F.sum(w * yy).alias(f"_{i}y"),
+            F.sum(w * xx * xx).alias(f"_{i}xx"), F.sum(w * xx * yy).alias(f"_{i}xy"),
+        ]
+    per_pos = weighted.groupBy("posicao_id", "b").agg(*sums)
+    media = [f"_0{s}" for s in ("w", "x", "y", "xx", "xy")]
+    overall = per_pos.groupBy("b").agg(*[F.sum(c).alias(c) for c in media])
+
+    def fit(i: int) -> Column:
+        n, sx, sy, sxx, sxy = (F.col(f"_{i}{s}") for s in ("w", "x", "y", "xx", "xy"))
+        den = n * sxx - sx * sx
+        slope = F.when(den != 0, (n * sxy - sx * sy) / den)
+        return F.struct(slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept"))
+
+    charts = [
+        per_pos.filter(F.col("posicao_id").isin(*GRID_POSITIONS)).select(
+            F.lit(chart).alias("chart"), "posicao_id", "b", fit(i).alias("f")
+        )
+        for i, (chart, _, _) in enumerate(PER_POSITION_LINES)
+    ]
+    charts.append(per_pos.filter(F.col("posicao_id") == "gol").select(F.lit("media_gol").alias("chart"), "posicao_id", "b", fit(0).alias("f")))
+    charts.append(overall.select(F.lit("media_all").alias("chart"), F.lit(None).cast("string").alias("posicao_id"), "b", fit(0).alias("f")))
+    resampled = charts[0]
+    for c in charts[1:]:
+        resampled = resampled.unionByName(c)
+    lines = exploration_lines(curated).filter((F.col("n") >= 2) & (F.col("sxx") > 0))
+    grid = lines.select(
+        "chart", "posicao_id", "slope", "intercept", "min_x", "max_x",
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
+    ).withColumn("x", F.col("min_x") + F.col("i") * (F.col("max_x") - F.col("min_x")) / F.lit(points - 1))
+    key = [grid["chart"] == resampled["chart"], grid["posicao_id"].eqNullSafe(resampled["posicao_id"])]
+    fitted = grid.join(resampled, key).select(
+        grid["chart"], grid["posicao_id"], "i", "x", (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
+        (F.col("f.intercept") + F.col("f.slope") * F.col("x")).alias("boot_fit"),
+    )
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    return fitted.groupBy("chart", "posicao_id", "i").agg(
+        F.first("x").alias("x"),
+        F.first("fit").alias("fit"),
+        F.percentile(F.col("boot_fit"), F.array(F.lit(lo), F.lit(hi))).alias("_q"),
+    ).select("chart", "posicao_id", F.col("i").cast("int"), "x", "fit", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))

@@ -116,7 +116,7 @@ FROM player_rounds WHERE apelido IS NOT NULL AND atleta_id IS NOT NULL
 GROUP BY atleta_id HAVING count(DISTINCT apelido) >= 2"""
 
 VALUE_LEADERBOARD_SQL = f"""WITH {curated_ctes(EXPLORATION)}
-SELECT apelido, avg(benefit_ratio) AS benefit_ratio, avg(pontos_num) AS pontos_num
+SELECT apelido, avg(benefit_ratio) AS benefit_ratio, CAST(avg(CAST(pontos_num AS DECIMAL(20, 10))) AS DOUBLE) AS pontos_num
 FROM curated WHERE apelido IS NOT NULL GROUP BY apelido HAVING count(*) > 15
 ORDER BY benefit_ratio DESC NULLS LAST, apelido LIMIT 20"""
 

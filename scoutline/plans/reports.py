@@ -117,3 +117,8 @@ def price_quantiles_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.quantiles(rows, "opening", ["year", "posicao_id"], (0.5,)).select(
         "year", "posicao_id", F.col("value").alias("median_opening")
     )
+
+
+def bootstrap_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resampled 95% band of each exploration line (1000 Poisson resamples)."""
+    return statistics.bootstrap_bands(exploration_rows(spark, data_dir))

@@ -209,6 +209,54 @@ def rows_from(parsed: DataFrame, year: Column | None = None) -> DataFrame:
     return strings.select("path", "line_no", "year", *[typed(F.col(n), t).alias(n) for n, t in ROW_SCHEMA])
 
 
+def file_records(parsed: DataFrame, read: Column, year: Column | None = None) -> DataFrame:
+    """One record per file holding everything the loaders derive from it: the
+    audit fields, its returned rows and its quarantined lines as arrays. This
+    is the unit a stream appends, so a file's rows, quarantine and audit are
+    committed together."""
+    positions = parsed.select(
+        "*", *[F.array_position("names", F.lit(n)).cast("int").alias(f"_at_{n}") for n, _ in ROW_SCHEMA]
+    )
+    season_year = (F.col("season") if year is None else year).cast("int")
+
+    def row(e: Column) -> Column:
+        values = []
+        for n, t in ROW_SCHEMA:
+            at = F.col(f"_at_{n}")
+            v = F.when(at > 0, F.get(e["fields"], at - 1))
+            values.append(typed(F.when(~v.isin(*NULL_TOKENS), v), t).alias(n))
+        return F.struct(e["line_no"].alias("line_no"), *values)
+
+    good = F.filter("data", lambda e: F.size(e["fields"]) <= F.col("expected"))
+    bad = F.filter("data", lambda e: F.size(e["fields"]) > F.col("expected"))
+    audited = positions.withColumns({"_good": good, "_bad": bad})
+    status = F.when(read & (F.size("_good") > 0), F.lit("loaded")).when(read, F.lit("empty")).otherwise(F.lit("ignored"))
+    return audited.select(
+        "path",
+        "modified_at",
+        F.col("season").cast("int").alias("season"),
+        F.col("round").cast("int").alias("round"),
+        season_year.alias("year"),
+        status.alias("status"),
+        F.when(read, F.size("_good")).otherwise(0).cast("bigint").alias("rows"),
+        F.when(read, F.size("_bad")).otherwise(0).cast("bigint").alias("quarantined"),
+        F.when(read, F.transform("_good", row)).otherwise(F.array().cast(_ROWS_TYPE)).alias("round_rows"),
+        F.when(read, F.transform("_bad", lambda e: F.struct(
+            e["line_no"].alias("line_no"), F.size(e["fields"]).cast("int").alias("fields"),
+            F.col("expected").cast("int").alias("expected"), e["line"].alias("line"),
+        ))).otherwise(F.array().cast(_BAD_TYPE)).alias("quarantine"),
+    )
+
+
+def rows_of_records(records: DataFrame) -> DataFrame:
+    """The raw round rows held by file records."""
+    return records.select("path", "year", F.inline("round_rows")).select(*ROW_COLUMNS)
+
+
+_ROWS_TYPE = "array<struct<line_no:int," + ",".join(f"{n}:{t}" for n, t in ROW_SCHEMA) + ">>"
+_BAD_TYPE = "array<struct<line_no:int,fields:int,expected:int,line:string>>"
+
+
 def quarantined_from(parsed: DataFrame) -> DataFrame:
     """Lines with more fields than their header, kept aside with both counts."""
     return (

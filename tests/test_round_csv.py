@@ -7,7 +7,7 @@ import pytest
 
 from scoutline.sources import round_csv
 from scoutline.sources.tables import round_files
-from tests import reference_parsers as ref
+from tests import plain_rules as ref
 from tests.oracle import assert_same_rows, data_dir
 
 HEADER = "atletas.apelido,atletas.atleta_id,atletas.rodada_id,atletas.clube_id,atletas.posicao_id,atletas.pontos_num,atletas.preco_num,atletas.variacao_num,atletas.media_num,atletas.jogos_num,atletas.entrou_em_campo"
@@ -86,7 +86,7 @@ def test_header_variants(made_up):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_stored_files_match_reference(spark, scale):
+def test_stored_files_match_plain_rules(spark, scale):
     files = round_files(spark, data_dir(scale))
     pairs = [(r.path, r.content) for r in files.select("path", "content").collect()]
     want_rows, want_bad = ref.load_round_files(pairs)
