@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Latin letters that have no canonical decomposition, with their ASCII spelling.
@@ -71,7 +71,7 @@ def normal_nickname(col: Column | str) -> Column:
     """Normal form of a nickname; null stays null."""
     c = F.lower(F.col(col) if isinstance(col, str) else col)
     # Combining marks written after a Latin letter (decomposed input).
-    c = F.regexp_replace(c, r"(\p{IsLatin})\p{M}+", "$1")
+    c = F.regexp_replace(c, r"(?<=\p{IsLatin})\p{M}+", "")
     c = F.translate(c, _FOLD_FROM, _FOLD_TO)
     for ch, spelled in _MULTI_LETTER.items():
         c = F.replace(c, F.lit(ch), F.lit(spelled))
@@ -100,3 +100,16 @@ def position_label(col: Column | str) -> Column:
     for code, label in POSITION_LABELS.items():
         expr = expr.when(c == code, F.lit(label))
     return expr.otherwise(c.cast("string"))
+
+
+def with_normal_nickname(df: DataFrame, raw: str = "apelido", out: str = "apelido_norm") -> DataFrame:
+    """Add the normal form of ``raw`` as ``out``, computed once per distinct spelling.
+
+    Nicknames repeat across rounds and seasons (thousands of spellings against
+    millions of rows), so the string work runs on the distinct spellings and the
+    small mapping is joined back; adaptive execution broadcasts it once its size
+    is measured. Null nicknames get a null normal form.
+    """
+    spellings = df.select(F.col(raw).alias("_spelling")).filter(F.col("_spelling").isNotNull()).distinct()
+    mapping = spellings.select("_spelling", normal_nickname("_spelling").alias(out))
+    return df.join(mapping, df[raw] == mapping["_spelling"], "left").drop("_spelling")

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.functions.names import normal_nickname, position_label
+from scoutline.functions.names import position_label, with_normal_nickname
 from scoutline.functions.values import nan_to_null, safe_ratio
 
 CURRENT_SEASON = 2024
@@ -109,8 +109,8 @@ def current_played_rows(raw: DataFrame, current_season: int = CURRENT_SEASON) ->
 def shape_curated(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Normal nickname, position label, opening price and points per price."""
     opening = F.col("preco_num") - F.col("variacao_num")
-    return rows.select(
-        normal_nickname("apelido").alias("apelido"),
+    return with_normal_nickname(rows).select(
+        F.col("apelido_norm").alias("apelido"),
         F.col("atleta_id").cast("bigint").alias("atleta_id"),
         F.col("rodada_id").cast("int").alias("rodada_id"),
         F.col("clube_id").cast("int").alias("clube_id"),
@@ -187,9 +187,7 @@ def curation_rejects(raw: DataFrame, current_season: int = CURRENT_SEASON) -> Da
     former_club, former_nickname, not_played, zero_mean."""
     raw_cols = raw.columns
     flagged = flag_current(raw, current_season)
-    shaped_key = flagged.withColumns(
-        {"_apelido_norm": normal_nickname("apelido"), "_atleta": F.col("atleta_id").cast("bigint")}
-    )
+    shaped_key = with_normal_nickname(flagged, out="_apelido_norm").withColumn("_atleta", F.col("atleta_id").cast("bigint"))
     survivors = before_zero_mean(raw, current_season)
     zero = zero_mean_keys(survivors).select(
         F.col("apelido").alias("_apelido_norm"), F.col("atleta_id").alias("_atleta"), F.lit(True).alias("_zero")
