@@ -46,11 +46,13 @@ def player_career_summary(raw: DataFrame) -> DataFrame:
     return rows.groupBy("atleta_id").agg(
         F.min("year").alias("first_season"),
         F.max("year").alias("last_season"),
-        F.count_distinct("year").alias("seasons"),
+        # seasons and clubs of one player are a handful: a set per player is
+        # cheaper than the row-duplicating plan of an exact distinct count
+        F.size(F.collect_set("year")).cast("bigint").alias("seasons"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(is_played, 1)).alias("played_rows"),
         F.sum(F.when(is_played, nan_to_null("pontos_num"))).alias("total_points"),
-        F.count_distinct("clube_id").alias("clubs"),
+        F.size(F.collect_set("clube_id")).cast("bigint").alias("clubs"),
         F.min(latest)["a"].alias("last_apelido"),
     )
 

@@ -31,25 +31,29 @@ def get_session(app: str = "scoutline", master: str | None = None, shuffle_parti
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, stream checkpoints and models below it, so that
     results survive the loss of executors. When the setting is absent on a
-    local master (tests, a laptop) a fresh temporary folder is set; on a
-    cluster it must be configured.
+    local master (tests, a laptop) a temporary folder is used for the rest of
+    the application and given to the context as its checkpoint folder; on a
+    cluster the setting must be present.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     root = tempfile.mkdtemp(prefix="scoutline-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
+    _LOCAL_ROOTS[app] = root
     return root
 
 
