@@ -184,15 +184,23 @@ def zero_mean_players(raw: DataFrame, current_season: int = CURRENT_SEASON, seas
 
 def curation_rejects(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
     """Every raw row that curation drops, unchanged, with the first rule it fails:
-    former_club, former_nickname, not_played, zero_mean."""
+    former_club, former_nickname, not_played, zero_mean.
+
+    One flagged plan serves both the reasons and the zero-mean keys, which are
+    computed from the flagged rows that pass the first three rules.
+    """
     raw_cols = raw.columns
-    flagged = flag_current(raw, current_season)
-    shaped_key = with_normal_nickname(flagged, out="_apelido_norm").withColumn("_atleta", F.col("atleta_id").cast("bigint"))
-    survivors = before_zero_mean(raw, current_season)
+    flagged = with_normal_nickname(flag_current(raw, current_season), out="_apelido_norm").withColumn(
+        "_atleta", F.col("atleta_id").cast("bigint")
+    )
+    ok = F.col("club_current") & F.col("nickname_current") & played()
+    survivors = flagged.filter(ok).select(
+        F.col("_apelido_norm").alias("apelido"), F.col("_atleta").alias("atleta_id"), nan_to_null("media_num").alias("media_num")
+    )
     zero = zero_mean_keys(survivors).select(
         F.col("apelido").alias("_apelido_norm"), F.col("atleta_id").alias("_atleta"), F.lit(True).alias("_zero")
     )
-    out = shaped_key.join(zero, ["_apelido_norm", "_atleta"], "left")
+    out = flagged.join(zero, ["_apelido_norm", "_atleta"], "left")
     reason = (
         F.when(~F.col("club_current"), F.lit("former_club"))
         .when(~F.col("nickname_current"), F.lit("former_nickname"))

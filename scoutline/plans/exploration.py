@@ -100,3 +100,9 @@ def benefit_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and non-null count of every curated column of the exploration rows."""
     return profile.profile_columns(exploration_rows(spark, data_dir), curation.CURATED_SCHEMA)
+
+
+def player_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First- against second-half points per price of every player and season."""
+    curated = curation.curate(player_rounds(spark, data_dir), keep=("year",))
+    return leaderboards.value_trend(curated)

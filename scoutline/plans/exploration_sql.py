@@ -170,3 +170,14 @@ SELECT * FROM (VALUES
   (9, 'preco_inicial', 'double', (SELECT count(preco_inicial) FROM curated)),
   (10, 'benefit_ratio', 'double', (SELECT count(benefit_ratio) FROM curated))
 ) t(position, "column", type, non_null), (SELECT count(*) AS rows FROM curated)"""
+
+PLAYER_VALUE_TREND_SQL = f"""WITH {curated_ctes(extra=', r.year')},
+g AS (
+  SELECT year, apelido,
+         count(*) FILTER (WHERE rodada_id <= 19) AS rows_first,
+         avg(benefit_ratio) FILTER (WHERE rodada_id <= 19) AS ratio_first,
+         count(*) FILTER (WHERE rodada_id > 19) AS rows_second,
+         avg(benefit_ratio) FILTER (WHERE rodada_id > 19) AS ratio_second
+  FROM curated WHERE apelido IS NOT NULL AND rodada_id IS NOT NULL GROUP BY year, apelido
+)
+SELECT *, ratio_second - ratio_first AS change FROM g WHERE rows_first > 0 AND rows_second > 0"""
