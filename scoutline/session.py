@@ -9,11 +9,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_session(app: str = "scoutline", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+# Settings for large inputs: many shuffle partitions that adaptive execution
+# coalesces to ~128 MB, skewed partitions split, small build sides broadcast
+# only under a measured 64 MB, and scan splits of 256 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def get_session(
+    app: str = "scoutline",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    cluster: bool = False,
+) -> SparkSession:
     """A session with adaptive execution on, UTC time and the web UI off.
 
-    On a cluster the master and partition counts come from spark-submit; the
-    arguments are for local runs.
+    On a cluster the master comes from spark-submit; ``cluster=True`` applies
+    ``CLUSTER_SETTINGS``. ``master`` and ``shuffle_partitions`` are for local runs.
     """
     builder = (
         SparkSession.builder.appName(app)
@@ -24,6 +41,9 @@ def get_session(app: str = "scoutline", master: str | None = None, shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if cluster:
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
