@@ -102,14 +102,19 @@ def position_label(col: Column | str) -> Column:
     return expr.otherwise(c.cast("string"))
 
 
-def with_normal_nickname(df: DataFrame, raw: str = "apelido", out: str = "apelido_norm") -> DataFrame:
+def with_normal_nickname(
+    df: DataFrame, raw: str = "apelido", out: str = "apelido_norm", spellings_from: DataFrame | None = None
+) -> DataFrame:
     """Add the normal form of ``raw`` as ``out``, computed once per distinct spelling.
 
     Nicknames repeat across rounds and seasons (thousands of spellings against
     millions of rows), so the string work runs on the distinct spellings and the
     small mapping is joined back; adaptive execution broadcasts it once its size
-    is measured. Null nicknames get a null normal form.
+    is measured. Null nicknames get a null normal form. ``spellings_from`` is a
+    cheaper frame holding the same spellings (such as the scanned table before
+    filters and joins), so the mapping does not repeat the plan of ``df``.
     """
-    spellings = df.select(F.col(raw).alias("_spelling")).filter(F.col("_spelling").isNotNull()).distinct()
+    source = df if spellings_from is None else spellings_from
+    spellings = source.select(F.col(raw).alias("_spelling")).filter(F.col("_spelling").isNotNull()).distinct()
     mapping = spellings.select("_spelling", normal_nickname("_spelling").alias(out))
     return df.join(mapping, df[raw] == mapping["_spelling"], "left").drop("_spelling")

@@ -10,15 +10,16 @@ zero is removed.
 The key sets are distinct values of one season -- a few dozen clubs and a few
 thousand nicknames -- so the semi joins are left to adaptive execution, which
 broadcasts them after measuring their size and falls back to a shuffle join
-otherwise. The zero-mean test is an aggregate with map-side combining whose
-result (one row per player) is anti-joined back; no window shuffles the rows.
+otherwise. The zero-mean removal is a window over the player key (one read and
+one shuffle of the played rows, groups bounded by a player's rounds); the
+removed keys are listed by an aggregate with map-side combining.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.names import position_label, with_normal_nickname
@@ -106,10 +107,10 @@ def current_played_rows(raw: DataFrame, current_season: int = CURRENT_SEASON) ->
     return out.filter(played())
 
 
-def shape_curated(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def shape_curated(rows: DataFrame, keep: Sequence[str] = (), spellings_from: DataFrame | None = None) -> DataFrame:
     """Normal nickname, position label, opening price and points per price."""
     opening = F.col("preco_num") - F.col("variacao_num")
-    return with_normal_nickname(rows).select(
+    return with_normal_nickname(rows, spellings_from=spellings_from).select(
         F.col("apelido_norm").alias("apelido"),
         F.col("atleta_id").cast("bigint").alias("atleta_id"),
         F.col("rodada_id").cast("int").alias("rodada_id"),
@@ -140,15 +141,32 @@ def zero_mean_keys(shaped: DataFrame) -> DataFrame:
     )
 
 
+# Buckets that spread rows without a full player key over the window's partitions.
+_UNKEYED_BUCKETS = 1024
+
+
 def remove_zero_mean(shaped: DataFrame) -> DataFrame:
-    """Drop every row of a zero-mean player key; null keys never match."""
-    zero = zero_mean_keys(shaped).select(*PLAYER_KEY)
-    return shaped.join(zero, list(PLAYER_KEY), "left_anti")
+    """Drop every row of a zero-mean player key; rows with a null key stay.
+
+    A window over the player key sums the running averages beside each row, so
+    the rows are read once and shuffled once by player; a player's group is
+    bounded by the rounds of its seasons. Rows without a full key take no part
+    and are spread over hash buckets instead of forming one group.
+    """
+    keyed = F.col("apelido").isNotNull() & F.col("atleta_id").isNotNull()
+    bucket = F.when(keyed, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("rodada_id", "clube_id", "pontos_num", "preco_inicial", "media_num"), F.lit(_UNKEYED_BUCKETS))
+    )
+    w = Window.partitionBy("apelido", "atleta_id", bucket)
+    present = F.count("media_num").over(w)
+    total = F.sum(F.col("media_num").cast(_EXACT)).over(w)
+    zero = keyed & (present > 0) & (total == 0)
+    return shaped.withColumn("_zero_mean", F.coalesce(zero, F.lit(False))).filter(~F.col("_zero_mean")).drop("_zero_mean")
 
 
 def before_zero_mean(raw: DataFrame, current_season: int = CURRENT_SEASON, keep: Sequence[str] = ()) -> DataFrame:
     """Curated rows before the zero-mean removal."""
-    return shape_curated(current_played_rows(raw, current_season), keep)
+    return shape_curated(current_played_rows(raw, current_season), keep, spellings_from=raw)
 
 
 def curate(
@@ -190,7 +208,7 @@ def curation_rejects(raw: DataFrame, current_season: int = CURRENT_SEASON) -> Da
     computed from the flagged rows that pass the first three rules.
     """
     raw_cols = raw.columns
-    flagged = with_normal_nickname(flag_current(raw, current_season), out="_apelido_norm").withColumn(
+    flagged = with_normal_nickname(flag_current(raw, current_season), out="_apelido_norm", spellings_from=raw).withColumn(
         "_atleta", F.col("atleta_id").cast("bigint")
     )
     ok = F.col("club_current") & F.col("nickname_current") & played()
