@@ -75,12 +75,11 @@ def exploration_lines(curated: DataFrame) -> DataFrame:
     Every grid position is present, with n = 0 when it has no rows."""
     spark = curated.sparkSession
     sums = [s for i, (_, x, y) in enumerate(PER_POSITION_LINES) for s in _fit_sums(x, y, f"_{i}")]
-    rolled = curated.rollup("posicao_id").agg(*sums, F.grouping("posicao_id").alias("_total"))
-    per_pos = rolled.filter((F.col("_total") == 0) & F.col("posicao_id").isin(*GRID_POSITIONS))
-    overall = rolled.filter(F.col("_total") == 1).drop("posicao_id")
-    positions = spark.createDataFrame([(p,) for p in GRID_POSITIONS], "posicao_id string")
-    grid = positions.join(per_pos.drop("_total"), "posicao_id", "left").withColumn("_total", F.lit(0))
-    rows = grid.unionByName(overall.withColumn("posicao_id", F.lit(None).cast("string")))
+    rolled = curated.rollup("posicao_id").agg(*sums, F.grouping("posicao_id").alias("_g"))
+    # The six grid positions and the overall total; a left join keeps positions without rows.
+    slots = spark.createDataFrame([(p, 0) for p in GRID_POSITIONS] + [(None, 1)], "posicao_id string, _total int")
+    on = [slots["posicao_id"].eqNullSafe(rolled["posicao_id"]), slots["_total"] == rolled["_g"]]
+    rows = slots.join(rolled, on, "left").drop(rolled["posicao_id"])
     media = PER_POSITION_LINES[0]
 
     def entry(chart: str, i: int, x: str, y: str, when: Column) -> Column:
