@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.llm.storage import kept, text_bytes
+from scoutline.llm.storage import kept, read_table, text_bytes
 
 BLOCK_BYTES = 4096
 
@@ -128,3 +128,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, hash_bits:
         .join(docs_digests, "doc_id")
         .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
     )
+
+
+def duplicate_documents(spark, data_dir: str) -> DataFrame:
+    """Exact duplicate groups of all documents."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.components import connected_components
-from scoutline.llm.storage import kept, text_bytes
+from scoutline.llm.storage import kept, read_table, text_bytes
 
 MAX_DISTANCE = 3
 HASH_SEED = 42
@@ -168,3 +168,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return marked.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each_group(spark, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of every near-duplicate group the document with the smallest ``doc_id``."""
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
