@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from scoutline.llm.components import connected_components
 from scoutline.llm.storage import kept, read_table
 
-MAX_EDITS = 2
+MAX_EDITS = 1
 #: Lines shorter than this stay wherever they occur.
 MIN_CHARS = 30
 #: Lines that may share a segment before the join looks at what is left of them.
 GROUP_LINES = 32
+#: Met segments that are sent to every task, 8 bytes each; more are joined by a shuffle.
+BROADCAST_SEGMENTS = 1_000_000
 
 
 def _once(value: Column, use) -> Column:
@@ -94,15 +96,20 @@ def _keys(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _live(lines: DataFrame, edits: int) -> DataFrame:
-    """The segments at which at least two different lines meet, with the number of meeting rows."""
+    """The keyed rows of segments at which at least two different lines meet."""
     keyed = _keys(lines, edits)
     met = (
         keyed.groupBy("key")
-        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.min("probe").alias("none"), F.count("*").alias("n"))
-        .where("low != high AND NOT none")
+        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max("probe").alias("probed"))
+        .where("low != high AND probed")
         .select("key")
     )
-    return keyed.join(kept(met, "met_segments"), "key")
+    met = kept(met, "met_segments")
+    if met.count() <= BROADCAST_SEGMENTS:
+        return keyed.join(F.broadcast(met), "key")
+    # lines travel once, not once for each of their segments
+    ids = kept(keyed.select("key", "line_id").join(met, "key").select("line_id").distinct(), "met_lines")
+    return _keys(kept(lines.join(ids, "line_id", "left_semi").distinct(), "lines"), edits).join(met, "key")
 
 
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
