@@ -132,4 +132,4 @@ def contaminated_documents(spark, data_dir: str) -> DataFrame:
 def drop_contaminated(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that contain no window of any benchmark item."""
     found = contained_windows(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(kept(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")
+    return docs.join(kept(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(*docs.columns)

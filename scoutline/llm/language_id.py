@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.kneser_ney import discounts, find, lookup
-from scoutline.llm.storage import read_table, text_bytes
+from scoutline.llm.storage import kept, read_table, text_bytes
 
 UNDETERMINED = "und"
 #: Labelled texts that set the rejection limit.
@@ -26,6 +26,8 @@ CALIBRATION_ROWS = 2000
 REJECT_DEVIATIONS = 8.0
 #: Bits that any text may cost beyond that: an address, a key or a quoted foreign line.
 FOREIGN_BITS = 500.0
+#: Bytes whose trigrams a worker holds at a time; longer texts are read in slices.
+BYTES_AT_ONCE = 1_000_000
 _SHIFT = np.uint64(21)
 _SPACE = 32
 
@@ -42,6 +44,21 @@ def _letters() -> np.ndarray:
     return table
 
 
+def slices(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts in portions of a bounded size: the places of the texts, and their bytes."""
+    places, parts, held = [], [], 0
+    for place, text in enumerate(texts):
+        for start in range(0, len(text) or 1, BYTES_AT_ONCE):
+            places.append(place)
+            parts.append(text[start : start + BYTES_AT_ONCE])
+            held += len(parts[-1])
+            if held >= BYTES_AT_ONCE:
+                yield places, parts
+                places, parts, held = [], [], 0
+    if parts:
+        yield places, parts
+
+
 def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigram keys of all texts, the text each belongs to, and which texts have a letter."""
     decoded = [text.decode("utf-8", "replace") for text in texts]
@@ -105,17 +122,22 @@ class LanguageModels:
 
     def cross_entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bits per trigram, by language and text, which texts have a letter, and trigrams by text."""
-        keys, owner, lettered = trigrams(texts)
-        at, there = find(self.keys, keys)
-        new, place = np.unique(keys[~there], return_inverse=True)
-        length = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-        found = []
-        for model, values in zip(self.models, self.values, strict=True):
-            bits = values[at] if len(values) else np.zeros(len(keys), np.float32)
-            if len(new):
-                bits[~there] = model.log_probabilities(new)[place]
-            found.append(-np.bincount(owner, bits, len(texts)) / length)
-        return np.array(found).reshape(len(self.models), len(texts)), lettered, length
+        total = np.zeros((len(self.models), len(texts)))
+        length, lettered = np.zeros(len(texts)), np.zeros(len(texts), bool)
+        for places, parts in slices(texts):
+            keys, owner, letters = trigrams(parts)
+            owner = np.array(places)[owner]
+            at, there = find(self.keys, keys)
+            new, place = np.unique(keys[~there], return_inverse=True)
+            length += np.bincount(owner, minlength=len(texts))
+            np.logical_or.at(lettered, places, letters)
+            for k, (model, values) in enumerate(zip(self.models, self.values, strict=True)):
+                bits = values[at] if len(values) else np.zeros(len(keys), np.float32)
+                if len(new):
+                    bits[~there] = model.log_probabilities(new)[place]
+                total[k] -= np.bincount(owner, bits, len(texts))
+        length = np.maximum(length, 1)
+        return total / length, lettered, length
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModels:
@@ -127,8 +149,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                keys, n = np.unique(trigrams(list(texts))[0], return_counts=True)
-                yield pd.DataFrame({"lang": lang, "key": keys.astype(np.int64), "n": n})
+                for _, parts in slices(list(texts)):
+                    keys, n = np.unique(trigrams(parts)[0], return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "key": keys.astype(np.int64), "n": n})
 
     counts = text_bytes(labelled, "lang").mapInPandas(count, "lang string, key long, n long")
     models = LanguageModels(counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas())
@@ -186,5 +209,5 @@ def predict_languages(spark, data_dir: str) -> DataFrame:
 
 def keep_identified(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose language is recognised, by models of the labelled ones."""
-    accepted = identify(docs, fit_languages(docs)).where("accepted").select(F.col("doc_id").alias("accepted_id"))
-    return docs.join(accepted, docs.doc_id == accepted.accepted_id, "left_semi")
+    rejected = identify(docs, fit_languages(docs)).where("NOT accepted").select("doc_id")
+    return docs.join(kept(rejected, "rejected_languages"), "doc_id", "left_anti").select(*docs.columns)

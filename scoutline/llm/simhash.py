@@ -177,5 +177,5 @@ def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every near-duplicate group the document with the smallest ``doc_id``."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(kept(others, "near_duplicates"), "doc_id", "left_anti").select(*docs.columns)
