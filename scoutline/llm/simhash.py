@@ -25,8 +25,8 @@ from scoutline.llm.storage import kept, read_table, text_bytes
 MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Variants that one reducing task sorts at a time, which bounds its memory.
-VARIANTS_PER_BUCKET = 4_000_000
-FINGERPRINTS_PER_BATCH = 4096
+VARIANTS_PER_BUCKET = 2_000_000
+FINGERPRINTS_PER_BATCH = 2048
 
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _PAIRS = np.array([_BIT[i] | _BIT[j] for half in (0, 32) for i in range(half, half + 32) for j in range(half, i)])
