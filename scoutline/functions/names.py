@@ -51,11 +51,10 @@ def _latin_fold_table() -> tuple[str, str]:
             base = "".join(c for c in decomposed if not unicodedata.combining(c))
             if len(base) != 1 or base == ch:
                 continue
-            base = LATIN_SPECIAL_SPELLINGS.get(base, base)
-            if len(base) != 1:
-                continue
+            spelled = LATIN_SPECIAL_SPELLINGS.get(base, base)
             src.append(ch)
-            dst.append(base)
+            # a base spelled with several letters is replaced after this table
+            dst.append(spelled if len(spelled) == 1 else base)
     for ch, spelled in LATIN_SPECIAL_SPELLINGS.items():
         if len(spelled) == 1:
             src.append(ch)

@@ -22,6 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoutline.plans.output import write_job_table
 from scoutline.functions.names import position_label, with_normal_nickname
 from scoutline.functions.values import nan_to_null, safe_ratio
 
@@ -74,14 +75,23 @@ def current_nicknames(raw: DataFrame, current_season: int = CURRENT_SEASON) -> D
     return raw.filter(F.col("year") == current_season).select(F.col("apelido").alias("_nick")).distinct()
 
 
+def _stored_keys(raw: DataFrame, current_season: int) -> tuple[DataFrame, DataFrame]:
+    """Both key sets, written and read back: Spark then knows how small they are when it
+    plans the joins, and doesn't shuffle the fact rows by club or nickname."""
+    return (
+        write_job_table(current_clubs(raw, current_season), "curation", "current_clubs"),
+        write_job_table(current_nicknames(raw, current_season), "curation", "current_nicknames"),
+    )
+
+
 def flag_current(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
     """Add ``club_current`` and ``nickname_current``: whether the row's club and raw
     nickname occur among the current season's rows, null matching null.
 
     The key sets are distinct, so the left joins never multiply rows.
     """
-    clubs = current_clubs(raw, current_season).withColumn("club_current", F.lit(True))
-    nicks = current_nicknames(raw, current_season).withColumn("nickname_current", F.lit(True))
+    clubs, nicks = _stored_keys(raw, current_season)
+    clubs, nicks = clubs.withColumn("club_current", F.lit(True)), nicks.withColumn("nickname_current", F.lit(True))
     out = raw.join(clubs, raw["clube_id"].eqNullSafe(clubs["_club"]), "left").drop("_club")
     out = out.join(nicks, out["apelido"].eqNullSafe(nicks["_nick"]), "left").drop("_nick")
     return out.withColumns(
@@ -100,8 +110,7 @@ def played(col: str = "entrou_em_campo") -> F.Column:
 def current_played_rows(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
     """Raw rows of current clubs and nicknames that took the field (semi joins)."""
     raw = clean_doubles(raw)
-    clubs = current_clubs(raw, current_season)
-    nicks = current_nicknames(raw, current_season)
+    clubs, nicks = _stored_keys(raw, current_season)
     out = raw.join(clubs, raw["clube_id"].eqNullSafe(clubs["_club"]), "left_semi")
     out = out.join(nicks, out["apelido"].eqNullSafe(nicks["_nick"]), "left_semi")
     return out.filter(played())

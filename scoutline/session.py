@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,9 +77,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one run of one job, unique so that no earlier output is touched."""
+    """A folder for one run of one job, unique so that no earlier output is touched;
+    whoever writes first creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{name}/{uuid.uuid4().hex}"

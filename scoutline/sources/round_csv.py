@@ -52,8 +52,9 @@ ROW_COLUMNS = ("path", "line_no", "year", *(n for n, _ in ROW_SCHEMA))
 
 _SEASON_PATH = r"^(.*)/data/([0-9]{4})/([^/]+)$"
 _ROUND_NAME = r"^rodada-([1-9][0-9]*)\.csv$"
-# A comma outside double quotes: an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: quoted runs and runs without commas, read once from left to right.
+_FIELD = r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def read_round_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -123,7 +124,8 @@ def _unquote(field: Column) -> Column:
 
 def _split_fields(line: Column) -> Column:
     """CSV fields of one line, quotes removed; lines without quotes take the fast path."""
-    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _FIELD_SPLIT, -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
     return F.transform(raw, _unquote)
 
 
@@ -159,13 +161,12 @@ def _whole(v: Column, typ: str) -> Column:
 
 
 def _double(v: Column) -> Column:
-    d = v.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(v.rlike(NUMBER), v.try_cast("double"))
 
 
 def _flag(v: Column) -> Column:
     low = F.lower(v)
-    num = v.try_cast("double")
+    num = _double(v)
     return F.when((low == "true") | (num == 1), F.lit(True)).when((low == "false") | (num == 0), F.lit(False))
 
 
@@ -323,7 +324,7 @@ def header_variants(files: DataFrame) -> DataFrame:
     header = F.regexp_extract(text, r"^([^\r\n]*)", 1)
     per_file = files.filter(F.col("content").isNotNull() & (F.col("content") != "")).select(header.alias("header"))
     grouped = per_file.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
-    fields = F.transform(F.split("header", _FIELD_SPLIT, -1), _unquote)
+    fields = _split_fields(F.col("header"))
     return grouped.select(
         "header",
         F.transform(fields, lambda n: F.replace(n, F.lit(PREFIX), F.lit(""))).alias("columns"),
