@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.llm.storage import with_workers_ready
 from scoutline.llm.templates import Template
 
 CHAT_TEMPLATE = (
@@ -59,7 +60,7 @@ def format_conversations(turns: DataFrame, template: str = CHAT_TEMPLATE) -> Dat
                 length += len(text)
             yield pd.DataFrame({"conv_id": [conv_id], "formatted": ["".join(parts)], "learned": [spans]})
 
-    filled = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    filled = with_workers_ready(turns).select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInPandas(run, "conv_id long, formatted string, learned array<struct<start: bigint, end: bigint>>")
 

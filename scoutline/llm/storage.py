@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return write_job_table(df, "llm", name)
 
 
+def with_workers_ready(df: DataFrame) -> DataFrame:
+    """``df``, with its session set for Python tasks over long texts: they get 1000 rows at a
+    time, and find this package where the driver has it, unless it is installed."""
+    session = df.sparkSession
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    session.sparkContext.environment.setdefault("PYTHONPATH", root)
+    return df
+
+
 def text_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Only the key and the UTF-8 bytes of the text, null as empty."""
-    return docs.select(key, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    return with_workers_ready(docs).select(key, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
