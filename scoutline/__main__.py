@@ -1,7 +1,8 @@
-"""Run one job over a data folder: ``python -m scoutline <job> <data_dir> [--out PATH] [--show N]``.
+"""Run one job over a data folder: ``python -m scoutline <job> <data_dir> [--out PATH] [--show N] [--seasons YEAR ...]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as
-parquet to PATH (which must not exist yet).
+parquet to PATH (which must not exist yet). ``--seasons`` chooses the seasons of
+the jobs that take them, such as ``curate_rounds`` and ``train_points_model``.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ from scoutline.plans import exploration, files, market_jobs, reports, training
 from scoutline.session import get_session
 
 
-
 def _is_job(module, name: str) -> bool:
     obj = getattr(module, name)
     if name.startswith("_") or not inspect.isfunction(obj) or obj.__module__ != module.__name__:
         return False
-    return list(inspect.signature(obj).parameters) == ["spark", "data_dir"]
+    return list(inspect.signature(obj).parameters) in (["spark", "data_dir"], ["spark", "data_dir", "seasons"])
 
 
 JOBS = {
@@ -36,9 +36,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--seasons", type=int, nargs="+")
     args = parser.parse_args(argv)
+    chosen = {"seasons": tuple(args.seasons)} if args.seasons else {}
+    if chosen and "seasons" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} takes no seasons")
     spark = get_session(master=args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **chosen)
     if args.out:
         result.write.parquet(args.out)
     else:

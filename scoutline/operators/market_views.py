@@ -3,6 +3,8 @@ repeated bodies and the join with curated history."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ STATE_COLUMNS = (
 )
 
 
-def latest_state(market_rows: DataFrame) -> DataFrame:
+def latest_state(market_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per player, the element of the latest fetched snapshot (then the greatest
     snapshot id, then the greatest position). One aggregate with map-side
-    combining: each task keeps one candidate per player."""
-    payload = [c for c in STATE_COLUMNS if c != "atleta_id"]
+    combining: each task keeps one candidate per player. ``keep`` names further columns."""
+    payload = [c for c in (*STATE_COLUMNS, *keep) if c != "atleta_id"]
     order = F.struct(
         F.col("fetched_at").alias("_f"), F.col("snapshot_id").alias("_s"), F.col("position").alias("_p"),
         *[F.col(c) for c in payload],

@@ -4,6 +4,8 @@ tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from scoutline.session import new_output_dir
 from scoutline.sources.tables import club_directory, player_rounds
 
 
-def exploration_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated rows of seasons 2023 and 2024, the input of every exploration report."""
-    return curation.curate(player_rounds(spark, data_dir), seasons=curation.EXPLORATION_SEASONS)
+def exploration_rows(spark: SparkSession, data_dir: str, seasons: Iterable[int] = curation.EXPLORATION_SEASONS) -> DataFrame:
+    """Curated rows of ``seasons``, the input of every exploration report."""
+    return curation.curate(player_rounds(spark, data_dir), seasons=seasons)
 
 
-def curate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table over all seasons, written to the shared folder."""
-    curated = curation.curate(player_rounds(spark, data_dir))
+def curate_rounds(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None) -> DataFrame:
+    """The curated table over all seasons or the chosen ones, written to the shared folder."""
+    curated = curation.curate(player_rounds(spark, data_dir), seasons=seasons)
     return write_job_table(curated, "curate_rounds", "curated")
 
 
@@ -62,10 +64,10 @@ def renamed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.renamed_players(player_rounds(spark, data_dir))
 
 
-def value_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship report: the 20 regular players of 2023-2024 with the highest
+def value_leaderboard(spark: SparkSession, data_dir: str, seasons: Iterable[int] = curation.EXPLORATION_SEASONS) -> DataFrame:
+    """The flagship report: the 20 regular players of ``seasons`` with the highest
     mean points per unit of opening price."""
-    return leaderboards.value_leaderboard(exploration_rows(spark, data_dir))
+    return leaderboards.value_leaderboard(exploration_rows(spark, data_dir, seasons))
 
 
 def leaderboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:

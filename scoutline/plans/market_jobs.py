@@ -13,10 +13,10 @@ from scoutline.sources.tables import market_snapshots, player_rounds
 
 def ingest_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market rows of the valid snapshots, written with the quarantined snapshots."""
-    snaps = market_snapshots(spark, data_dir)
     out = new_output_dir(spark, "ingest_market_snapshots")
-    write_table(market.rejected_snapshots(snaps), f"{out}/rejected")
-    return write_table(market.ingest(snaps), f"{out}/market_rows")
+    records = write_table(market.snapshot_records(market_snapshots(spark, data_dir)), f"{out}/records")
+    write_table(market.rejections_of_records(records), f"{out}/rejected")
+    return write_table(market.rows_of_records(records), f"{out}/market_rows")
 
 
 def flatten_market_elements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,6 +254,16 @@ def rows_of_records(records: DataFrame) -> DataFrame:
     return records.select("path", "year", F.inline("round_rows")).select(*ROW_COLUMNS)
 
 
+def audit_of_records(records: DataFrame) -> DataFrame:
+    """One row per file: season, round, status, returned rows and quarantined lines."""
+    return records.select("path", "season", "round", "status", "rows", "quarantined")
+
+
+def quarantine_of_records(records: DataFrame) -> DataFrame:
+    """The quarantined lines held by file records."""
+    return records.select("path", F.inline("quarantine"))
+
+
 _ROWS_TYPE = "array<struct<line_no:int," + ",".join(f"{n}:{t}" for n, t in ROW_SCHEMA) + ">>"
 _BAD_TYPE = "array<struct<line_no:int,fields:int,expected:int,line:string>>"
 

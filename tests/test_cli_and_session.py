@@ -7,7 +7,9 @@ from scoutline.session import CLUSTER_SETTINGS, checkpoint_root, new_output_dir
 def test_every_job_takes_a_session_and_a_folder():
     assert {"value_leaderboard", "train_points_model", "load_round_files", "ingest_market_snapshots"} <= set(JOBS)
     for job in JOBS.values():
-        assert list(inspect.signature(job).parameters) == ["spark", "data_dir"]
+        parameters = list(inspect.signature(job).parameters.values())
+        assert [p.name for p in parameters[:2]] == ["spark", "data_dir"]
+        assert all(p.default is not p.empty for p in parameters[2:])
 
 
 def test_cli_prints_a_job(spark, data_root, capsys):
