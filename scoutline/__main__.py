@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from scoutline.plans import exploration, files, market_jobs, reports, training
+from scoutline.plans import exploration, files, forecasting, market_jobs, reports, training
 from scoutline.session import get_session
 
 
@@ -23,7 +23,7 @@ def _is_job(module, name: str) -> bool:
 
 JOBS = {
     name: getattr(module, name)
-    for module in (exploration, reports, files, market_jobs, training)
+    for module in (exploration, reports, files, forecasting, market_jobs, training)
     for name in dir(module)
     if _is_job(module, name)
 }
