@@ -96,12 +96,12 @@ def _keys(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _live(lines: DataFrame, edits: int) -> DataFrame:
-    """The keyed rows of segments at which at least two different lines meet."""
+    """The keyed rows of segments at which a line's own segment meets another line's look-up."""
     keyed = _keys(lines, edits)
     met = (
         keyed.groupBy("key")
-        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max("probe").alias("probed"))
-        .where("low != high AND probed")
+        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max("probe").alias("probed"), F.min("probe").alias("unowned"))
+        .where("low != high AND probed AND NOT unowned")
         .select("key")
     )
     met = kept(met, "met_segments")
