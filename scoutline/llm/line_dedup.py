@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from scoutline.llm.components import connected_components
 from scoutline.llm.storage import kept, read_table
 
-MAX_EDITS = 1
+MAX_EDITS = 2
 #: Lines shorter than this stay wherever they occur.
 MIN_CHARS = 30
 #: Lines that may share a segment before the join looks at what is left of them.

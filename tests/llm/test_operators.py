@@ -168,6 +168,15 @@ def test_repeated_lines_leave_the_first(spark):
     assert found[1].first_ids == [0] and found[4].n_removed == 1
 
 
+def test_repeated_lines_may_differ_in_two_edits(spark):
+    line = "a line long enough to count as a repeated one"
+    texts = [line, f"own\n{line[1:-1]}", f"own\n{line[2:-1]}?"]
+    found = table(line_dedup.without_repeats(documents(spark, texts[:2])))
+    assert [found[i].text for i in range(2)] == [line, "own"]
+    found = table(line_dedup.without_repeats(documents(spark, [texts[0], texts[2]])))
+    assert [found[i].n_removed for i in range(2)] == [0, 0]
+
+
 def test_word_model_sums_to_one_and_counts(spark, odd):
     model = ngram_model.fit(documents(spark, ["a b c a b d", "b a", "a b", None]))
     words = [ngram_model._Hasher()[w] for w in (b"a", b"b", b"c", b"d", b"new")] + [ngram_model.END]
