@@ -248,6 +248,24 @@ def test_personal_data_spans(spark):
     assert found[1].spans == "card:0:19" and found[2].spans == found[3].spans == ""
 
 
+@pytest.mark.parametrize("others", [True, False])
+def test_frequent_layouts_without_a_pattern_are_found(spark, others):
+    # made-up addresses and numbers
+    rng, texts = random.Random(4), []
+    for i in range(150):
+        a, b, c = rng.randint(200, 999), rng.randint(200, 999), rng.randint(1000, 9999)
+        texts += [f"so +1 ({a}) {b}-{c} or u{a}@host{b}.com", f"so ({b}) {a}-{c} it is", f"so u{c} [at] host{a} [dot] com it is"]
+        texts += [f"so {a}{b}{c}{a}{b} it is"] * others
+    found = table(personal_data.personal_data(documents(spark, texts)))
+    step = 3 + others
+    for i in range(0, len(texts), step):
+        assert found[i + 1].spans == "phone:3:17"
+        assert found[i + 2].spans == f"email:3:{len(texts[i + 2]) - 6}"
+    if others:
+        numbers = [found[i + 3] for i in range(0, len(texts), step) if not found[i + 3].n_card]
+        assert sum(row.spans != "" for row in numbers) <= len(numbers) // 20
+
+
 def test_templates():
     source = "{{ 'a' + 1 }}{% for x in l -%}  {% if x.k == 'b' %}{% generation %}{{ x.k | up }}{% endgeneration %}{% else %}-{% endif %}{% endfor %}"
     template = Template(source, {"up": str.upper})
