@@ -187,6 +187,28 @@ def test_word_model_sums_to_one_and_counts(spark, odd):
     assert len(found) == len(ODD) and found[0].n_tokens == 1 and found[9].n_tokens == 9001
 
 
+def test_word_model_looks_back_further_than_one_word(spark):
+    docs = documents(spark, ["x a b", "y a c"] * 3)
+    x, y, a, b, c = (ngram_model._Hasher()[w] for w in (b"x", b"y", b"a", b"b", b"c"))
+    model = ngram_model.fit(docs)
+    after = {(first, last): 10 ** model.score(np.array([first, a, last], np.uint64))[0][-1] for first in (x, y) for last in (x, y, a, b, c, 1, ngram_model.END)}
+    assert after[x, b] > 2 * after[x, c] and after[y, c] > 2 * after[y, b]
+    assert sum(p for (first, _), p in after.items() if first == x) == pytest.approx(1)
+    pairs = ngram_model.fit(docs, order=2)
+    assert pairs.score(np.array([x, a, b], np.uint64))[0][-1] == pairs.score(np.array([y, a, b], np.uint64))[0][-1]
+
+
+def test_word_model_does_not_depend_on_its_buckets(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = documents(spark, [" ".join(rng.choices("abcdefgh", k=40)) for _ in range(30)])
+    run = np.array([ngram_model._Hasher()[w.encode()] for w in "abcdefghxa"], np.uint64)
+    whole = ngram_model.fit(docs)
+    monkeypatch.setattr(ngram_model, "ENTRIES_PER_BUCKET", 100)
+    dealt = ngram_model.fit(docs)
+    assert whole.buckets == 1 < dealt.buckets
+    assert dealt.score(run)[0] == pytest.approx(whole.score(run)[0])
+
+
 def test_languages_held_out(spark):
     rng = random.Random(1)
     kinds = {"aa": ["lo", "mi", "ra"], "bb": ["sch", "tz", "ü"]}
