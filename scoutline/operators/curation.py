@@ -8,8 +8,8 @@ key (normal nickname, player id) whose running averages have an exact mean of
 zero is removed.
 
 The key sets are distinct values of one season -- a few dozen clubs and a few
-thousand nicknames -- so the semi joins are left to adaptive execution, which
-broadcasts them after measuring their size and falls back to a shuffle join
+thousand nicknames -- and stored before the joins are planned, so that Spark
+broadcasts them when their size allows and falls back to a shuffle join
 otherwise. The zero-mean removal is a window over the player key (one read and
 one shuffle of the played rows, groups bounded by a player's rounds); the
 removed keys are listed by an aggregate with map-side combining.
@@ -18,12 +18,13 @@ removed keys are listed by an aggregate with map-side combining.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.plans.output import write_job_table
-from scoutline.functions.names import position_label, with_normal_nickname
+from scoutline.functions.names import normal_nickname, position_label
 from scoutline.functions.values import nan_to_null, safe_ratio
 
 CURRENT_SEASON = 2024
@@ -65,33 +66,37 @@ def clean_doubles(raw: DataFrame) -> DataFrame:
     return raw.withColumns({c: nan_to_null(c) for c in present})
 
 
-def current_clubs(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
-    """Distinct clubs of the current season, played or not (null included)."""
-    return raw.filter(F.col("year") == current_season).select(F.col("clube_id").alias("_club")).distinct()
+@dataclass(frozen=True)
+class CurrentKeys:
+    """The clubs (``_club``) and raw nicknames (``_nick``, with the normal form ``apelido_norm``) of
+    the current season's rows, played or not, each once and null included."""
 
+    clubs: DataFrame
+    nicknames: DataFrame
 
-def current_nicknames(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
-    """Distinct raw nicknames of the current season, played or not (null included)."""
-    return raw.filter(F.col("year") == current_season).select(F.col("apelido").alias("_nick")).distinct()
 
-
-def _stored_keys(raw: DataFrame, current_season: int) -> tuple[DataFrame, DataFrame]:
-    """Both key sets, written and read back: Spark then knows how small they are when it
-    plans the joins, and doesn't shuffle the fact rows by club or nickname."""
-    return (
-        write_job_table(current_clubs(raw, current_season), "curation", "current_clubs"),
-        write_job_table(current_nicknames(raw, current_season), "curation", "current_nicknames"),
+def current_keys(raw: DataFrame, current_season: int = CURRENT_SEASON) -> CurrentKeys:
+    """Both key sets from one read of the current season. The distinct pairs of club and nickname
+    are written and read back: Spark then knows how small they are when it plans the joins, and
+    doesn't shuffle the fact rows by club or nickname. Every row that curation keeps has a current
+    nickname, so normal forms are computed here, once for each."""
+    pairs = raw.filter(F.col("year") == current_season).select("clube_id", "apelido").distinct()
+    pairs = write_job_table(pairs, "curation", "current_keys")
+    nicknames = pairs.select(F.col("apelido").alias("_nick")).distinct()
+    return CurrentKeys(
+        pairs.select(F.col("clube_id").alias("_club")).distinct(),
+        nicknames.select("_nick", normal_nickname("_nick").alias("apelido_norm")),
     )
 
 
-def flag_current(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
-    """Add ``club_current`` and ``nickname_current``: whether the row's club and raw
-    nickname occur among the current season's rows, null matching null.
+def flag_current(raw: DataFrame, keys: CurrentKeys) -> DataFrame:
+    """Add ``club_current`` and ``nickname_current``: whether the row's club and raw nickname occur
+    among the current season's rows, null matching null; and the normal form ``apelido_norm`` of
+    current nicknames.
 
     The key sets are distinct, so the left joins never multiply rows.
     """
-    clubs, nicks = _stored_keys(raw, current_season)
-    clubs, nicks = clubs.withColumn("club_current", F.lit(True)), nicks.withColumn("nickname_current", F.lit(True))
+    clubs, nicks = keys.clubs.withColumn("club_current", F.lit(True)), keys.nicknames.withColumn("nickname_current", F.lit(True))
     out = raw.join(clubs, raw["clube_id"].eqNullSafe(clubs["_club"]), "left").drop("_club")
     out = out.join(nicks, out["apelido"].eqNullSafe(nicks["_nick"]), "left").drop("_nick")
     return out.withColumns(
@@ -107,19 +112,18 @@ def played(col: str = "entrou_em_campo") -> F.Column:
     return F.coalesce(F.col(col), F.lit(False))
 
 
-def current_played_rows(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
-    """Raw rows of current clubs and nicknames that took the field (semi joins)."""
+def current_played_rows(raw: DataFrame, keys: CurrentKeys) -> DataFrame:
+    """Raw rows of current clubs and nicknames that took the field, with ``apelido_norm``."""
     raw = clean_doubles(raw)
-    clubs, nicks = _stored_keys(raw, current_season)
-    out = raw.join(clubs, raw["clube_id"].eqNullSafe(clubs["_club"]), "left_semi")
-    out = out.join(nicks, out["apelido"].eqNullSafe(nicks["_nick"]), "left_semi")
-    return out.filter(played())
+    out = raw.join(keys.clubs, raw["clube_id"].eqNullSafe(keys.clubs["_club"]), "left_semi")
+    return out.join(keys.nicknames, out["apelido"].eqNullSafe(keys.nicknames["_nick"])).drop("_nick").filter(played())
 
 
-def shape_curated(rows: DataFrame, keep: Sequence[str] = (), spellings_from: DataFrame | None = None) -> DataFrame:
-    """Normal nickname, position label, opening price and points per price."""
+def shape_curated(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The curated columns of ``rows``, which have the normal nickname in ``apelido_norm``: position
+    label, opening price and points per price."""
     opening = F.col("preco_num") - F.col("variacao_num")
-    return with_normal_nickname(rows, spellings_from=spellings_from).select(
+    return rows.select(
         F.col("apelido_norm").alias("apelido"),
         F.col("atleta_id").cast("bigint").alias("atleta_id"),
         F.col("rodada_id").cast("int").alias("rodada_id"),
@@ -173,9 +177,11 @@ def remove_zero_mean(shaped: DataFrame) -> DataFrame:
     return shaped.withColumn("_zero_mean", F.coalesce(zero, F.lit(False))).filter(~F.col("_zero_mean")).drop("_zero_mean")
 
 
-def before_zero_mean(raw: DataFrame, current_season: int = CURRENT_SEASON, keep: Sequence[str] = ()) -> DataFrame:
+def before_zero_mean(
+    raw: DataFrame, current_season: int = CURRENT_SEASON, keep: Sequence[str] = (), keys: CurrentKeys | None = None
+) -> DataFrame:
     """Curated rows before the zero-mean removal."""
-    return shape_curated(current_played_rows(raw, current_season), keep, spellings_from=raw)
+    return shape_curated(current_played_rows(raw, keys or current_keys(raw, current_season)), keep)
 
 
 def curate(
@@ -209,32 +215,41 @@ def zero_mean_players(raw: DataFrame, current_season: int = CURRENT_SEASON, seas
     return zero_mean_keys(before_zero_mean(select_seasons(raw, seasons), current_season))
 
 
-def curation_rejects(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
-    """Every raw row that curation drops, unchanged, with the first rule it fails:
-    former_club, former_nickname, not_played, zero_mean.
-
-    One flagged plan serves both the reasons and the zero-mean keys, which are
-    computed from the flagged rows that pass the first three rules.
-    """
-    raw_cols = raw.columns
-    flagged = with_normal_nickname(flag_current(raw, current_season), out="_apelido_norm", spellings_from=raw).withColumn(
-        "_atleta", F.col("atleta_id").cast("bigint")
-    )
-    ok = F.col("club_current") & F.col("nickname_current") & played()
-    survivors = flagged.filter(ok).select(
-        F.col("_apelido_norm").alias("apelido"), F.col("_atleta").alias("atleta_id"), nan_to_null("media_num").alias("media_num")
-    )
-    zero = zero_mean_keys(survivors).select(
-        F.col("apelido").alias("_apelido_norm"), F.col("atleta_id").alias("_atleta"), F.lit(True).alias("_zero")
-    )
-    out = flagged.join(zero, ["_apelido_norm", "_atleta"], "left")
+def with_first_rule(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """Every raw row, unchanged, with ``apelido_norm`` (of current nicknames) and ``reason``, the first
+    of these rules that it fails: former_club, former_nickname, not_played. Null if it passes them."""
+    flagged = flag_current(raw, current_keys(raw, current_season))
     reason = (
         F.when(~F.col("club_current"), F.lit("former_club"))
         .when(~F.col("nickname_current"), F.lit("former_nickname"))
         .when(~played(), F.lit("not_played"))
-        .when(F.coalesce("_zero", F.lit(False)), F.lit("zero_mean"))
     )
-    return out.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*raw_cols, "reason")
+    return flagged.withColumn("reason", reason).drop("club_current", "nickname_current")
+
+
+def split_curated(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The curated table and the rejected rows, from the stored rows of ``with_first_rule``.
+
+    The player keys to remove are few and stored first, so the rows are joined where they lie.
+    Their rows are rejected with the reason zero_mean."""
+    shaped = shape_curated(clean_doubles(judged.filter(F.col("reason").isNull())))
+    zero = write_job_table(zero_mean_keys(shaped).select(*PLAYER_KEY), "curation", "zero_mean_keys")
+    curated = shaped.join(zero, list(PLAYER_KEY), "left_anti").select(*CURATED_COLUMNS)
+    zero = zero.select(F.col("apelido").alias("_nick"), F.col("atleta_id").alias("_id"), F.lit("zero_mean").alias("_zero"))
+    player = (F.col("apelido_norm") == F.col("_nick")) & (F.col("atleta_id") == F.col("_id"))
+    marked = judged.join(zero, player, "left").withColumn("reason", F.coalesce("reason", "_zero"))
+    return curated, marked.filter(F.col("reason").isNotNull()).drop("apelido_norm", "_nick", "_id", "_zero")
+
+
+def curate_and_reject(raw: DataFrame, current_season: int = CURRENT_SEASON) -> tuple[DataFrame, DataFrame]:
+    """The curated table, and every raw row that it leaves out with the first rule the row fails:
+    former_club, former_nickname, not_played, zero_mean. The rows are judged and stored once."""
+    return split_curated(write_job_table(with_first_rule(raw, current_season), "curation", "judged"))
+
+
+def curation_rejects(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """Every raw row that curation drops, unchanged, with its reason."""
+    return curate_and_reject(raw, current_season)[1]
 
 
 def _stack(df: DataFrame, stages: Sequence[str]) -> DataFrame:
@@ -245,7 +260,8 @@ def _stack(df: DataFrame, stages: Sequence[str]) -> DataFrame:
 def curation_funnel(raw: DataFrame, current_season: int = CURRENT_SEASON) -> DataFrame:
     """Rows left after each curation step: one aggregate over the flagged rows
     and one over the curated rows, stacked into (stage, rows)."""
-    flagged = flag_current(clean_doubles(raw), current_season)
+    keys = current_keys(raw, current_season)
+    flagged = flag_current(clean_doubles(raw), keys)
     club_ok = F.col("club_current")
     nick_ok = club_ok & F.col("nickname_current")
     play_ok = nick_ok & played()
@@ -255,7 +271,7 @@ def curation_funnel(raw: DataFrame, current_season: int = CURRENT_SEASON) -> Dat
         F.count(F.when(nick_ok, 1)).alias("nickname_current"),
         F.count(F.when(play_ok, 1)).alias("played"),
     )
-    curated = curate(raw, current_season).agg(
+    curated = remove_zero_mean(before_zero_mean(raw, keys=keys)).agg(
         F.count(F.lit(1)).alias("curated"),
         F.count(F.when(F.col("benefit_ratio").isNull(), 1)).alias("null_ratio"),
         F.count_distinct("apelido").alias("nicknames"),

@@ -48,10 +48,10 @@ def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped raw row with its reason, written beside the curated table."""
-    raw = player_rounds(spark, data_dir)
     out = new_output_dir(spark, "curation")
-    write_table(curation.curate(raw), f"{out}/curated")
-    return write_table(curation.curation_rejects(raw), f"{out}/rejected")
+    curated, rejected = curation.curate_and_reject(player_rounds(spark, data_dir))
+    write_table(curated, f"{out}/curated")
+    return write_table(rejected, f"{out}/rejected")
 
 
 def namesake_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:

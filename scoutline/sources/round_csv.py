@@ -51,7 +51,7 @@ ROW_SCHEMA = (
 ROW_COLUMNS = ("path", "line_no", "year", *(n for n, _ in ROW_SCHEMA))
 
 _SEASON_PATH = r"^(.*)/data/([0-9]{4})/([^/]+)$"
-_ROUND_NAME = r"^rodada-([1-9][0-9]*)\.csv$"
+_ROUND_NAME = r"^rodada-(0|[1-9][0-9]*)\.csv$"
 # One field after its comma: quoted runs and runs without commas, read once from left to right.
 _FIELD = r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"

@@ -1,6 +1,9 @@
 """Physical plans: native expressions only, no cartesian products, top-k as
 TakeOrderedAndProject, and filters and columns pushed into the scans."""
 
+import os
+import re
+
 import pytest
 
 from scoutline.plans import exploration, market_jobs, reports
@@ -37,3 +40,20 @@ def test_leaderboard_plan(spark):
     assert "In(year, [2023,2024]" in plan
     schemas = [part.split(",", 1)[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and not any("jogos_num" in s or "status_id" in s for s in plan.split("ReadSchema: ")[1:])
+
+
+def test_leaderboard_reads_the_rows_once_and_moves_them_by_player_only(spark):
+    """With a broadcast limit between the size of the key sets and that of the round table, the plan
+    that ran reads the round table once, and no join shuffles its rows."""
+    folder, limit = data_dir("sf0.01"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, os.path.getsize(f"{folder}/player_rounds.parquet") // 2)
+    try:
+        df = exploration.value_leaderboard(spark, folder)
+        df.collect()
+        plan = _plan(df).split("Initial Plan")[0]
+    finally:
+        spark.conf.set(limit, before)
+    assert "isFinalPlan=true" in plan
+    assert len(re.findall("FileScan parquet [^\n]*entrou_em_campo", plan)) == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

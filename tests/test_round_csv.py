@@ -62,6 +62,7 @@ def test_made_up_quarantine_and_audit(made_up):
     assert audit["exp/data/2024/rodada-5.csv"][2:] == ("empty", 0, 0)
     for odd in ("rodada-0.csv", "rodada-39.csv", "rodada-01.csv", "rodada-1 (1).csv", "rodada-6.csv.bak", "LEIAME.txt"):
         assert audit[f"exp/data/2024/{odd}"][2] == "ignored"
+    assert [audit[f"exp/data/2024/rodada-{r}.csv"][1] for r in ("0", "01", "39")] == [0, None, 39]
     assert audit["exp/data/2024/rodada-01.csv"][1] is None
     assert audit["exp/data/2017/rodada-1.csv"] == (2017, 1, "ignored", 0, 0)
     assert audit["exp/rodada-14.csv"] == (None, 14, "ignored", 0, 0)
