@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.plans.output import write_job_table
@@ -138,22 +138,30 @@ def shape_curated(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def zero_mean_keys(shaped: DataFrame) -> DataFrame:
-    """Player keys (both non-null) whose non-null running averages have an exact
-    mean of zero, with their row counts. All-null groups do not qualify."""
+def player_sums(shaped: DataFrame) -> DataFrame:
+    """Per player key (both non-null) the rows, the non-null running averages (``present``) and their
+    exact ``total``. Sums of separate parts of the rows add up."""
     return (
         shaped.filter(F.col("apelido").isNotNull() & F.col("atleta_id").isNotNull())
         .groupBy(*PLAYER_KEY)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count("media_num").alias("_n"),
-            F.sum(F.col("media_num").cast(_EXACT)).alias("_sum"),
+            F.count("media_num").alias("present"),
+            F.sum(F.col("media_num").cast(_EXACT)).cast(_EXACT).alias("total"),
         )
-        .filter((F.col("_n") > 0) & (F.col("_sum") == 0))
-        .select(*PLAYER_KEY, "rows")
     )
 
 
+def zero_mean() -> Column:
+    """Whether a player's sums give an exact mean of zero. Without any running average they don't."""
+    return (F.col("present") > 0) & (F.col("total") == 0)
+
+
+def zero_mean_keys(shaped: DataFrame) -> DataFrame:
+    """Player keys whose running averages have an exact mean of zero, with their row counts."""
+    return player_sums(shaped).filter(zero_mean()).select(*PLAYER_KEY, "rows")
+
+
 # Buckets that spread rows without a full player key over the window's partitions.
 _UNKEYED_BUCKETS = 1024
 

@@ -51,10 +51,22 @@ def conflicting_round_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+REPORT_COUNTS = (
+    "rows", "extra_copies", "null_atleta", "null_apelido", "null_clube", "null_flag", "missing_price", "zero_opening", "bad_position",
+)
+
+
 def round_quality_report(raw: DataFrame) -> DataFrame:
     """Per season and round: rows, extra copies and counts of missing or odd values."""
-    distinct = distinct_rows_with_copies(raw)
+    return quality_counts(distinct_rows_with_copies(raw))
+
+
+def quality_counts(distinct: DataFrame, first: str | None = None) -> DataFrame:
+    """The report's counts over distinct rows with ``copies``. The column ``first``, if given, is 1 for
+    a row not counted before and 0 for one whose copies are all extra; counts of several
+    deliveries then add up."""
     n = F.col("copies")
+    new = F.sum(first) if first else F.count(F.lit(1))
 
     def rows_where(cond):
         return F.sum(F.when(cond, n).otherwise(0)).cast("bigint")
@@ -64,7 +76,7 @@ def round_quality_report(raw: DataFrame) -> DataFrame:
     )
     return distinct.groupBy("year", "rodada_id").agg(
         F.sum(n).cast("bigint").alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("extra_copies"),
+        (F.sum(n) - new).cast("bigint").alias("extra_copies"),
         rows_where(F.col("atleta_id").isNull()).alias("null_atleta"),
         rows_where(F.col("apelido").isNull()).alias("null_apelido"),
         rows_where(F.col("clube_id").isNull()).alias("null_clube"),
