@@ -9,12 +9,15 @@ shuffle. Degenerate lines (fewer than two pairs, no spread) give nulls.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.plans.output import write_job_table
+
 # The lines drawn by the exploration: (chart, x column, y column, position filter).
 # Positions are those of the per-position grids, in their grid order.
 GRID_POSITIONS = ("gol", "ata", "mei", "zag", "lat", "tec")
@@ -167,21 +170,42 @@ def approx_distinct(df: DataFrame, value: str, by: Sequence[str], rsd: float = 0
     return df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("players"))
 
 
-def _poisson_thresholds(kmax: int = 12) -> list[float]:
-    """Cumulative probabilities of Poisson(1) for k = 0..kmax."""
-    out, acc = [], 0.0
-    for k in range(kmax + 1):
-        acc += math.exp(-1.0) / math.factorial(k)
-        out.append(acc)
-    return out
+_SUMS = ("w", "x", "y", "xx", "xy")
+
 
+def _resampled_sums(curated: DataFrame, n_boot: int, seed: int) -> DataFrame:
+    """Weighted sums of every chart (``line``, its place in PER_POSITION_LINES), position and resample ``b``.
 
-def _poisson_weight(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform ``u`` by the inverse distribution function."""
-    expr = None
-    for k, p in enumerate(_poisson_thresholds()):
-        expr = F.when(u < p, F.lit(k)) if expr is None else expr.when(u < p, F.lit(k))
-    return expr.otherwise(F.lit(len(_poisson_thresholds())))
+    Equal pairs of x and y are counted first. A pair that occurs n times enters a resample with a
+    weight drawn from Poisson(n), as n single rows would together; the draws depend on the pair and
+    the seed alone. Each task adds up its own pairs, so that few rows are shuffled."""
+    pairs = [
+        F.struct(F.lit(i).alias("line"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for i, (_, x, y) in enumerate(PER_POSITION_LINES)
+    ]
+    counted = curated.select("posicao_id", F.inline(F.array(*pairs))).filter("x IS NOT NULL AND y IS NOT NULL")
+    counted = counted.groupBy("line", "posicao_id", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    drawn = counted.withColumn("key", F.xxhash64(F.lit(seed), "line", "posicao_id", "x", "y"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for (line, position), part in batch.groupby(["line", "posicao_id"], dropna=False):
+                keys = part["key"].to_numpy().view(np.uint64)
+                weights = np.stack([np.random.Generator(np.random.Philox(key=k)).poisson(n, n_boot) for k, n in zip(keys, part["n"], strict=True)])
+                x, y = part["x"].to_numpy(), part["y"].to_numpy()
+                found = np.stack([np.ones(len(x)), x, y, x * x, x * y]) @ weights
+                place = (line, None if pd.isna(position) else position)
+                sums[place] = sums.get(place, 0) + found
+        for (line, position), found in sums.items():
+            frame = pd.DataFrame(found.T, columns=list(_SUMS))
+            frame.insert(0, "b", np.arange(n_boot))
+            frame.insert(0, "posicao_id", pd.Series([position] * n_boot, dtype=object))
+            frame.insert(0, "line", line)
+            yield frame
+
+    schema = "line int, posicao_id string, b int, " + ", ".join(f"{name} double" for name in _SUMS)
+    return drawn.mapInPandas(run, schema).groupBy("line", "posicao_id", "b").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
 def bootstrap_bands(
@@ -189,44 +213,25 @@ def bootstrap_bands(
 ) -> DataFrame:
     """The resampled band around each exploration line, as the charts draw it.
 
-    Each row enters resample b with a Poisson(1) weight drawn from a hash of the
-    row and b (the Poisson bootstrap, which resamples in parallel without
-    gathering rows). Weighted moment sums per position and resample give every
-    resample's lines in one aggregate; the band at each grid point is the
-    central ``level`` interval of the resampled fitted values. The work is
-    rows * n_boot; ``regression_bands`` is the one-pass alternative.
+    Rows enter each resample with Poisson(1) weights (the Poisson bootstrap, which resamples in
+    parallel without gathering rows), drawn together for rows with equal values: the work grows with
+    the distinct pairs of values. The band at each grid point is the central ``level`` interval of
+    the resampled fitted values. ``regression_bands`` is the one-pass alternative.
     """
-    rows = curated.withColumn("_row", F.monotonically_increasing_id())
-    boots = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-    u = F.pmod(F.xxhash64(F.col("_row"), F.col("b"), F.lit(seed)), F.lit(1 << 31)) / F.lit(float(1 << 31))
-    weighted = boots.withColumn("w", _poisson_weight(u)).filter(F.col("w") > 0)
-    sums = []
-    for i, (_, x, y) in enumerate(PER_POSITION_LINES):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        w = F.when(both, F.col("w")).otherwise(0)
-        xx, yy = F.col(x).cast("double"), F.col(y).cast("double")
-        sums += [
-            F.sum(w).alias(f"_{i}w"), F.sum(w * xx).alias(f"_{i}x"), F.sum(w * yy).alias(f"_{i}y"),
-            F.sum(w * xx * xx).alias(f"_{i}xx"), F.sum(w * xx * yy).alias(f"_{i}xy"),
-        ]
-    per_pos = weighted.groupBy("posicao_id", "b").agg(*sums)
-    media = [f"_0{s}" for s in ("w", "x", "y", "xx", "xy")]
-    overall = per_pos.groupBy("b").agg(*[F.sum(c).alias(c) for c in media])
-
-    def fit(i: int) -> Column:
-        n, sx, sy, sxx, sxy = (F.col(f"_{i}{s}") for s in ("w", "x", "y", "xx", "xy"))
-        den = n * sxx - sx * sx
-        slope = F.when(den != 0, (n * sxy - sx * sy) / den)
-        return F.struct(slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept"))
-
+    per_pos = write_job_table(_resampled_sums(curated, n_boot, seed), "bootstrap_bands", "resampled_sums")
+    media = per_pos.filter(F.col("line") == 0)
+    overall = media.groupBy("b").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    n, sx, sy, sxx, sxy = (F.col(name) for name in _SUMS)
+    den = n * sxx - sx * sx
+    slope = F.when(den != 0, (n * sxy - sx * sy) / den)
+    fit = F.struct(slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept")).alias("f")
+
+    names = F.array(*[F.lit(chart) for chart, _, _ in PER_POSITION_LINES])
     charts = [
-        per_pos.filter(F.col("posicao_id").isin(*GRID_POSITIONS)).select(
-            F.lit(chart).alias("chart"), "posicao_id", "b", fit(i).alias("f")
-        )
-        for i, (chart, _, _) in enumerate(PER_POSITION_LINES)
+        per_pos.filter(F.col("posicao_id").isin(*GRID_POSITIONS)).select(F.get(names, F.col("line")).alias("chart"), "posicao_id", "b", fit),
+        media.filter(F.col("posicao_id") == "gol").select(F.lit("media_gol").alias("chart"), "posicao_id", "b", fit),
+        overall.select(F.lit("media_all").alias("chart"), F.lit(None).cast("string").alias("posicao_id"), "b", fit),
     ]
-    charts.append(per_pos.filter(F.col("posicao_id") == "gol").select(F.lit("media_gol").alias("chart"), "posicao_id", "b", fit(0).alias("f")))
-    charts.append(overall.select(F.lit("media_all").alias("chart"), F.lit(None).cast("string").alias("posicao_id"), "b", fit(0).alias("f")))
     resampled = charts[0]
     for c in charts[1:]:
         resampled = resampled.unionByName(c)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoutline.operators import statistics
 from scoutline.plans import exploration, reports
-from tests.oracle import data_dir
+from tests.oracle import assert_same_rows, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,8 @@ def test_bootstrap_band_brackets_the_line(spark, rows):
     assert inside >= 95
     widths = [(r.upper - r.lower) / (analytic[r.i].upper - analytic[r.i].lower) for r in boot]
     assert 0.2 < float(np.median(widths)) < 5
+
+
+def test_bootstrap_band_does_not_depend_on_partitions(spark, rows):
+    one, many = (statistics.bootstrap_bands(df, n_boot=50) for df in (rows.coalesce(1), rows.repartition(7)))
+    assert_same_rows(one.collect(), many.collect())
