@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.values import nan_to_null
-from scoutline.operators import curation, quality, statistics, summaries
+from scoutline.operators import curation, quality, repair, statistics, summaries
 from scoutline.operators.curation import played
 from scoutline.plans.exploration import exploration_rows
 from scoutline.plans.output import write_job_table
@@ -31,6 +31,11 @@ def conflicting_round_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_round_rows(player_rounds(spark, data_dir))
 
 
+def repair_round_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw round table with missing values filled from each player's other rows, written as a table."""
+    return write_job_table(repair.repair_round_rows(player_rounds(spark, data_dir)), "repair_round_rows", "rounds")
+
+
 def dedup_round_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with exact repeats collapsed, written to the shared folder."""
     return write_job_table(quality.dedup_round_rows(player_rounds(spark, data_dir)), "dedup_round_rows", "rounds")

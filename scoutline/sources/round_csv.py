@@ -21,8 +21,9 @@ their header are quarantined instead of returned.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 PREFIX = "atletas."
@@ -64,7 +65,7 @@ def read_round_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     season folders in the glob prunes the listing itself.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.option("wholetext", "true").text(paths)
+    df = spark.read.text(paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -77,6 +78,40 @@ def season_glob(root: str, seasons: Iterable[int]) -> str:
     return f"{root.rstrip('/')}/*/data/{{{','.join(str(s) for s in sorted(set(seasons)))}}}/rodada-*.csv"
 
 
+def _below(folder: str) -> Column:
+    """A file's path relative to ``folder``. File paths come as addresses, in which a space is %20 and
+    a plus sign stands for itself."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inner = f"{urlparse(folder).path if '://' in folder else folder}".rstrip("/") + "/"
+    return F.substring(path, F.instr(path, inner) + len(inner), F.length(path)).alias("path")
+
+
+def _round_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "rodada-*.csv")
+
+
+def read_round_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The round files anywhere below ``folder`` as (path, modified_at, content), the path relative to
+    the folder. Season folders that don't exist are no error as long as ``folder`` does."""
+    files = _round_reader(spark).text(folder, wholetext=True)
+    return files.select(_below(folder), F.col("_metadata.file_modification_time").alias("modified_at"), F.col("value").alias("content"))
+
+
+def list_round_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths of the same files, without reading them."""
+    return _round_reader(spark).format("binaryFile").load(folder).select(_below(folder))
+
+
+def missing_files(files: DataFrame, seasons: Iterable[int] = DEFAULT_SEASONS, rounds: tuple[int, int] = ROUNDS) -> DataFrame:
+    """The rounds of the listed seasons for which an export has no file among the classified ``files``:
+    ``export``, ``season``, ``round``."""
+    found = files.select(F.regexp_extract("path", _SEASON_PATH, 1).alias("export"), "season", "round").filter("export != ''")
+    every = found.select("export").distinct().select(
+        "export", F.explode(F.array(*map(F.lit, sorted(set(seasons))))).alias("season")
+    ).select("export", "season", F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[1]))).alias("round"))
+    return every.join(found, ["export", "season", "round"], "left_anti")
+
+
 def classify(files: DataFrame) -> DataFrame:
     """Add ``season`` (four-digit season folder, else null), ``file_name``,
     ``round`` (r of an exact rodada-<r>.csv name, else null) and ``is_current``
