@@ -20,9 +20,8 @@ from scoutline.llm.kneser_ney import discounts, find, lookup
 from scoutline.llm.storage import kept, read_table, text_bytes
 
 UNDETERMINED = "und"
-#: Labelled texts that set the rejection limit.
-CALIBRATION_ROWS = 2000
-#: Standard deviations above the mean cross-entropy of those texts.
+#: Standard deviations above the mean cross-entropy of the labelled texts, each distinct one
+#: counted once, from which on a text is rejected.
 REJECT_DEVIATIONS = 8.0
 #: Bits that any text may cost beyond that: an address, a key or a quoted foreign line.
 FOREIGN_BITS = 500.0
@@ -155,15 +154,26 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
 
     counts = text_bytes(labelled, "lang").mapInPandas(count, "lang string, key long, n long")
     models = LanguageModels(counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas())
-    sample = text_bytes(labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_ROWS), "lang").toPandas()
-    if len(sample):
-        bits, lettered, _ = models.cross_entropies(list(sample["text"]))
-        if lettered.any():
-            lowest = bits.min(0)[lettered]
-            models.limit = float(lowest.mean() + REJECT_DEVIATIONS * max(lowest.std(), 0.05))
+    if models.languages:
+        models.limit = _limit(labelled, models)
     return models
 
 
+def _limit(labelled: DataFrame, models: LanguageModels) -> float:
+    """The cross-entropy up to which texts are accepted. Copies are told by a hash of the text."""
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits, lettered, _ = shared.value.cross_entropies(list(batch["text"]))
+            yield pd.DataFrame({"copy": batch["copy"], "lowest": bits.min(0)})[lettered]
+
+    texts = text_bytes(labelled.select(F.xxhash64("text").alias("copy"), "text"), "copy")
+    distinct = texts.mapInPandas(run, "copy long, lowest double").groupBy("copy").agg(F.min("lowest").alias("lowest"))
+    mean, deviation = distinct.agg(F.avg("lowest"), F.stddev_pop("lowest")).first()
+    return np.inf if mean is None else mean + REJECT_DEVIATIONS * max(deviation, 0.05)
+
+
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the language's share, 0 to 1) and ``accepted``.
 

@@ -4,8 +4,9 @@ Documents longer than the window are cut at its multiples; what remains of each
 is one piece. Only the number of pieces of each length matters for a plan, so it
 is made on that histogram: combinations of two or three lengths that fill a
 window exactly are enumerated, a non-negative least-squares fit says how often to
-use each, the counts are rounded down, and the few lengths left over are packed
-greedily. Each piece then finds its place by its rank among those of its length.
+use each, the counts are rounded down, and the lengths left over are packed greedily.
+Where they no longer fill a window, the rest are laid end to end and cut at the
+windows' ends. Each piece finds its place by its rank among those of its length.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WINDOW = 2048
 #: Parts in which the pieces of one length are ranked, so that a common length is spread out.
 RANK_PARTS = 256
 FIT_STEPS = 400
+#: Share of a window that whole pieces may leave empty; beyond it, pieces are cut to fill it.
+EMPTY_SHARE = 0.005
 
 
 def combinations(window: int) -> np.ndarray:
@@ -65,9 +68,9 @@ def fit_repeats(combos: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return x
 
 
-def plan(histogram: np.ndarray) -> list[tuple[list[int], int]]:
-    """Contents of the sequences, as (piece lengths, number of such sequences). ``histogram``
-    counts the pieces by length, 0 to the window; every piece is used exactly once."""
+def plan(histogram: np.ndarray) -> tuple[list[tuple[list[int], int]], np.ndarray]:
+    """Contents of the sequences, as (piece lengths, number of such sequences), and the pieces that
+    they leave over, to be cut. ``histogram`` counts the pieces by length, 0 to the window."""
     left = histogram.astype(np.int64).copy()
     window = len(left) - 1
     found = [([window], int(left[window]))] if left[window] else []
@@ -88,17 +91,20 @@ def plan(histogram: np.ndarray) -> list[tuple[list[int], int]]:
             chosen.append(int(fits[-1]))
             free[fits[-1]] -= 1
             space -= fits[-1]
+        if space > EMPTY_SHARE * window:
+            break
         lengths, need = np.unique(chosen, return_counts=True)
         times = int((left[lengths] // need).min())
         left[lengths] -= times * need
         found.append((chosen, times))
-    return found
+    return found, left
 
 
 class Slots:
-    """The plan by piece length: which ranks go to which sequences, and where in them."""
+    """The plan by piece length: which ranks go to which sequences, and where in them. The last
+    ranks of a length, ``left`` in number, follow each other end to end after those sequences."""
 
-    def __init__(self, planned: list[tuple[list[int], int]]):
+    def __init__(self, planned: list[tuple[list[int], int]], left: np.ndarray):
         rows, first, used = [], 0, {}
         for lengths, times in planned:
             offset = 0
@@ -111,10 +117,21 @@ class Slots:
         rows.sort()
         self.length, self.rank, self.first, self.offset = np.array(rows, np.int64).reshape(-1, 4).T
         self.keys = self.length << 48 | self.rank
+        sizes = left * np.arange(len(left))
+        self.window, self.planned, self.line = len(left) - 1, first, np.cumsum(sizes) - sizes
+        self.whole = np.array([used.get(length, 0) for length in range(len(left))])
 
     def place(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.keys, lengths << 48 | ranks, side="right") - 1
-        return self.first[at] + ranks - self.rank[at], self.offset[at]
+        """The sequence and the offset of each piece. One that reaches beyond the window goes on at
+        the start of the next sequence."""
+        position = self.line[lengths] + (ranks - self.whole[lengths]) * lengths
+        sequence, offset = self.planned + position // self.window, position % self.window
+        if len(self.keys):
+            at = np.maximum(np.searchsorted(self.keys, lengths << 48 | ranks, side="right") - 1, 0)
+            whole = ranks < self.whole[lengths]
+            sequence = np.where(whole, self.first[at] + ranks - self.rank[at], sequence)
+            offset = np.where(whole, self.offset[at], offset)
+        return sequence, offset
 
 
 def pieces(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
@@ -136,10 +153,39 @@ def pieces(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
     return text_bytes(docs).mapInPandas(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
+def _cut_at_window(docs: DataFrame, beyond: DataFrame, tokenizer: str, window: int) -> DataFrame:
+    """The pieces ``beyond`` the end of their window as two each. Their texts are encoded again for
+    the checksums, which also tell apart documents that share an id."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(tokenizer)
+        for batch in batches:
+            rows = []
+            for row, ids in zip(batch.itertuples(index=False), encoder.encode(list(batch["text"])), strict=True):
+                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")[row.start : row.start + row.length]
+                if crc32(ids.data) != row.ids_crc32:
+                    continue
+                first = window - row.offset
+                for start, part, place in ((0, ids[:first], (row.sequence_id, row.offset)), (first, ids[first:], (row.sequence_id + 1, 0))):
+                    rows.append((row.doc_id, row.start + start, len(part), crc32(part.data), row.doc_tokens, *place))
+            if rows:
+                yield pd.DataFrame(rows, columns=_COLUMNS)
+
+    texts = text_bytes(docs).withColumnRenamed("doc_id", "text_id")
+    joined = texts.join(beyond, F.col("text_id") == F.col("doc_id")).select(*_COLUMNS, "text")
+    # equal rows of a repeated document give equal pieces
+    return joined.mapInPandas(run, _SCHEMA).dropDuplicates(["sequence_id", "offset"])
+
+
+_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+_SCHEMA = ", ".join(f"{name} long" for name in _COLUMNS)
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
     """The pieces of all documents with ``sequence_id`` and ``offset``, their place. The pieces
     of a sequence follow each other without gaps from offset 0. An empty table gives no rows."""
-    cut = kept(pieces(docs, tokenizer or default_tokenizer(), window), "pieces")
+    tokenizer = tokenizer or default_tokenizer()
+    cut = kept(pieces(docs, tokenizer, window), "pieces")
     cut = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS)))
     sizes = cut.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
@@ -147,10 +193,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     histogram = np.zeros(window + 1, np.int64)
     for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():  # a row for each length up to the window
         histogram[length] = n
-    slots = cut.sparkSession.sparkContext.broadcast(Slots(plan(histogram)))
+    slots = cut.sparkSession.sparkContext.broadcast(Slots(*plan(histogram)))
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start")) - 1
     ranked = cut.withColumn("rank", rank).join(sizes, ["length", "part"])
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    columns = _COLUMNS[:5]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,7 +204,9 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
             yield batch[columns].assign(sequence_id=sequence, offset=offset)
 
     ranked = ranked.select(*columns, (F.col("rank") + F.col("before")).alias("rank"))
-    return ranked.mapInPandas(place, ", ".join(f"{c} long" for c in [*columns, "sequence_id", "offset"]))
+    placed = kept(ranked.mapInPandas(place, _SCHEMA), "placed_pieces")
+    beyond = F.col("offset") + F.col("length") > window
+    return placed.where(~beyond).union(_cut_at_window(docs, kept(placed.where(beyond), "pieces_to_cut"), tokenizer, window))
 
 
 def packed_documents(spark, data_dir: str) -> DataFrame:
@@ -167,4 +215,5 @@ def packed_documents(spark, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents packed into sequences of 2048 ids. Null and empty texts take up their end id."""
     return pack(docs)

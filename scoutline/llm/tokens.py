@@ -21,6 +21,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _Places(dict):
+    """The number of every word met so far. A new word gets the next one, and waits in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that splits them at white space, drops it and folds
     case, so that a text's ids are those of its words one after the other."""
@@ -35,15 +48,17 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = _Places()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encodes new words, many in one call with a special token between them."""
+        """Encodes new words, in the order of their places; many in one call with a special token
+        between them."""
         mark = self.mark.encode()
-        plain = [w for w in words if mark and mark not in w]
+        whole = np.array([not mark or mark in w for w in words])
+        plain = [w for w, alone in zip(words, whole, strict=True) if not alone]
         found = []
         for i in range(0, len(plain), _WORDS_AT_ONCE):
             text = self.mark.join(w.decode("utf-8", "replace") for w in plain[i : i + _WORDS_AT_ONCE])
@@ -51,14 +66,14 @@ class WordEncoder:
         ids = np.concatenate(found) if found else np.zeros(0, np.uint32)
         ends = np.flatnonzero(ids == self.mark_id)
         starts = np.r_[0, ends[:-1] + 1] if len(ends) else ends
-        rest = [w for w in words if not mark or mark in w]
+        rest = [w for w, alone in zip(words, whole, strict=True) if alone]
         own = self._ids([w.decode("utf-8", "replace") for w in rest]) if rest else []
         sizes = np.array([len(x) for x in own], np.int64)
         starts = np.r_[starts, len(ids) + np.cumsum(sizes) - sizes] + len(self.ids)
         lengths = np.r_[ends - (np.r_[0, ends[:-1] + 1] if len(ends) else ends), sizes]
-        self.places.update(zip(plain + rest, range(len(self.starts), len(self.starts) + len(words)), strict=True))
-        self.starts = np.r_[self.starts, starts].astype(np.int64)
-        self.lengths = np.r_[self.lengths, lengths].astype(np.int64)
+        back = np.argsort(np.argsort(whole, kind="stable"))
+        self.starts = np.r_[self.starts, starts[back]].astype(np.int64)
+        self.lengths = np.r_[self.lengths, lengths[back]].astype(np.int64)
         self.ids = np.concatenate([self.ids, ids, *(np.array(x, np.uint32) for x in own)])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -71,10 +86,11 @@ class WordEncoder:
             split = [(t if b"<|" in t else t.lower()).split() for t in texts[i : i + _TEXTS_AT_ONCE]]
             if len(self.places) > KEPT_WORDS:
                 self.clear()
-            if new := {w for words in split for w in words if w not in self.places}:
-                self._learn(list(new))
-            for words in split:
-                at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            places = [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in split]
+            if self.places.new:
+                self._learn(self.places.new)
+                self.places.new = []
+            for at in places:
                 lengths = self.lengths[at]
                 ends = np.cumsum(lengths)
                 total = int(ends[-1]) if len(ends) else 0
