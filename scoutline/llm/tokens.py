@@ -11,7 +11,7 @@ import numpy as np
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Distinct words that a worker keeps; beyond them it starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 _TEXTS_AT_ONCE = 256
 _WORDS_AT_ONCE = 1000
 
