@@ -4,6 +4,7 @@ repeated bodies and the join with curated history."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,34 @@ def latest_state(market_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+PERIOD_COLUMNS = ("apelido", "clube_id", "posicao_id", "status_id")
+
+
+def player_observations(market_rows: DataFrame) -> DataFrame:
+    """What each snapshot says of each player: the element at the greatest position."""
+    last = F.max(F.struct("position", "fetched_at", *PERIOD_COLUMNS)).alias("_last")
+    found = market_rows.filter(F.col("atleta_id").isNotNull()).groupBy("atleta_id", "snapshot_id").agg(last)
+    return found.select("atleta_id", "snapshot_id", "_last.fetched_at", *[f"_last.{c}" for c in PERIOD_COLUMNS])
+
+
+def player_periods(observations: DataFrame) -> DataFrame:
+    """The stretches of time in which a player's nickname, club, position and status stayed the same,
+    with the number of snapshots in each. Snapshots that don't list the player are passed over."""
+    times = Window.partitionBy("atleta_id").orderBy("fetched_at", "snapshot_id")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(times)) for c in PERIOD_COLUMNS])
+    placed = observations.withColumns({
+        "_place": F.row_number().over(times),
+        "_same": same,
+        "_all": F.count(F.lit(1)).over(Window.partitionBy("atleta_id")),
+    })
+    starts = placed.filter((F.col("_place") == 1) | ~F.col("_same"))
+    ends = F.coalesce(F.lead("_place").over(times), F.col("_all") + 1)
+    return starts.select(
+        "atleta_id", F.col("snapshot_id").alias("first_snapshot_id"), *PERIOD_COLUMNS, F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(times).alias("valid_to"), (ends - F.col("_place")).cast("bigint").alias("snapshots"),
+    )
+
+
 def price_moves(market_rows: DataFrame) -> DataFrame:
     """Each player's price at every snapshot listing it (first position only),
     with the price at the player's previous snapshot and the change."""

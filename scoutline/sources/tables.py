@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PLAYER_ROUNDS = "player_rounds"
 ROUND_FILES = "round_files"
@@ -35,3 +36,9 @@ def market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def club_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CLUB_DIRECTORY)
+
+
+def table_state(table: DataFrame) -> int | None:
+    """A number that changes when files of a stored table are added, removed or rewritten."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    return table.select(file).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]

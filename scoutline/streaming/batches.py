@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from scoutline.streaming.ingest import landing_stream
 
 _LOG_SCHEMA = "batch bigint, part string, whole boolean"
 
@@ -72,3 +75,13 @@ class BatchTables:
             by = [(partitioned or {})[table]] if table in (partitioned or {}) else []
             self.read(table).write.partitionBy(*by).parquet(f"{self.folder}/{table}/part={part}")
         self._log(logged[-1]["batch"], part, True)
+
+
+def follow_records(
+    spark: SparkSession, records_dir: str, checkpoint_dir: str, add: Callable[[int, DataFrame], None], available_now: bool = True
+) -> StreamingQuery:
+    """Calls ``add`` with the number and the rows of every batch of records committed to ``records_dir``."""
+    records = landing_stream(spark, records_dir, spark.read.parquet(records_dir).schema)
+    writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, number: add(number, batch))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -24,8 +24,7 @@ from scoutline.functions.names import normal_nickname
 from scoutline.operators import curation, quality
 from scoutline.sources import round_csv
 from scoutline.sources.tables import RAW_COLUMNS
-from scoutline.streaming.batches import BatchTables
-from scoutline.streaming.ingest import landing_stream
+from scoutline.streaming.batches import BatchTables, follow_records
 
 _ROW_TYPES = {"year": "int", **dict(round_csv.ROW_SCHEMA)}
 _LINE = "path string, line_no int"
@@ -116,20 +115,13 @@ def round_quality(tables: BatchTables) -> DataFrame:
     return counts.groupBy("year", "rodada_id").agg(*[F.sum(name).cast("bigint").alias(name) for name in quality.REPORT_COUNTS])
 
 
-def _start(spark: SparkSession, records_dir: str, checkpoint_dir: str, add, available_now: bool) -> StreamingQuery:
-    records = landing_stream(spark, records_dir, spark.read.parquet(records_dir).schema)
-    writer = records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, number: add(number, batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def start_curated_rounds(
     spark: SparkSession, records_dir: str, tables_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps the curated table in ``tables_dir`` up to date with the committed file records. Read it
     with ``curated_rounds(BatchTables(spark, tables_dir, CURATED_TABLES))``."""
     tables = BatchTables(spark, tables_dir, CURATED_TABLES)
-    return _start(spark, records_dir, checkpoint_dir, lambda number, batch: add_to_curated(tables, number, batch), available_now)
+    return follow_records(spark, records_dir, checkpoint_dir, lambda number, batch: add_to_curated(tables, number, batch), available_now)
 
 
 def start_round_quality(
@@ -138,4 +130,4 @@ def start_round_quality(
     """Keeps the quality report in ``tables_dir`` up to date with the committed file records. Read it
     with ``round_quality(BatchTables(spark, tables_dir, QUALITY_TABLES))``."""
     tables = BatchTables(spark, tables_dir, QUALITY_TABLES)
-    return _start(spark, records_dir, checkpoint_dir, lambda number, batch: add_to_quality(tables, number, batch), available_now)
+    return follow_records(spark, records_dir, checkpoint_dir, lambda number, batch: add_to_quality(tables, number, batch), available_now)

@@ -69,3 +69,29 @@ def test_backtest_stays_within_budget(spark):
     for name, budget in ((small, 80), (large, 100)):
         assert all(r.cost <= budget and r.points <= r.best_points for r in name.values())
     assert all(large[k].forecast >= r.forecast - 1e-9 and large[k].best_points >= r.best_points - 1e-9 for k, r in small.items())
+
+
+def test_model_comparison_matches_plain_means(spark):
+    folder = data_dir("sf0.001")
+    found = {r.model: r for r in forecasting.compare_forecast_models(spark, folder).collect()}
+    rounds = forecast.played_rounds(player_rounds(spark, folder)).toPandas()
+    for judged, trained, column in ((2023, [2022], "validation_mse"), (2024, [2022, 2023], "test_mse")):
+        train, current = rounds[rounds["year"].isin(trained)], rounds[rounds["year"] == judged].sort_values("rodada_id")
+        mean = (train["points"] * train["rows"]).sum() / train["rows"].sum()
+        average = current.groupby("atleta_id")["points"].transform(lambda p: p.expanding().mean().shift()).fillna(mean)
+        assert abs(found["mean"][column] - ((mean - current["points"]) ** 2).mean()) < 1e-9
+        assert abs(found["average"][column] - ((average - current["points"]) ** 2).mean()) < 1e-9
+    assert [r.model for r in found.values() if r.chosen] == [min(found.values(), key=lambda r: (r.validation_mse, r.model)).model]
+
+
+def test_market_squad_is_the_best_there_is(spark):
+    folder = data_dir("sf0.1")  # the smaller tables list too few players for a squad
+    players = forecasting.market_squad(spark, folder).toPandas()
+    assert players["forecast"].notna().all() and players["atleta_id"].is_unique
+    squad = players[players["chosen"]]
+    assert squad["posicao_id"].value_counts().to_dict() == squads.SQUAD and squad["cost"].sum() <= 100 + 1e-9
+    table = players.assign(cents=(players["cost"] * 100).round().astype(int))
+    best = squads.best_squad(table, "forecast", 10_000)
+    assert abs(best["forecast"].sum() - squad["forecast"].sum()) < 1e-9
+    real = player_rounds(spark, folder).filter("year = 2024 AND entrou_em_campo").groupBy("atleta_id").agg(F.avg("pontos_num").alias("real"))
+    assert players.merge(real.toPandas(), on="atleta_id")[["forecast", "real"]].corr().iloc[0, 1] > 0
