@@ -166,23 +166,32 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     )
 
 
+def _cut_documents(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``docs`` with the places of their repeated lines (``_cut``, null without any), ``_first_ids``
+    and what is left of the text (``_left``)."""
+    removed = (
+        repeated_lines(docs.select("doc_id", "text"), edits, min_chars)
+        .groupBy(F.col("doc_id").alias("_cut_id"))
+        .agg(F.collect_set("pos").alias("_cut"), F.array_sort(F.collect_set("first_id")).alias("_first_ids"))
+    )
+    joined = docs.join(kept(removed, "removed_lines"), docs["doc_id"] == F.col("_cut_id"), "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_cut", i)), "\n")
+    return joined.withColumn("_left", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(left))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col("_left").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+
+
 def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and three more columns: ``n_lines``
     before, ``n_removed`` and ``first_ids``, the documents where the removed lines came
     first. Null stays null and has no lines; a text can end up empty."""
-    removed = (
-        repeated_lines(docs, edits, min_chars)
-        .groupBy(F.col("doc_id").alias("cut_id"))
-        .agg(F.collect_set("pos").alias("cut"), F.array_sort(F.collect_set("first_id")).alias("first_ids"))
-    )
-    joined = docs.join(kept(removed, "removed_lines"), F.col("doc_id") == F.col("cut_id"), "left")
-    lines = F.split("text", "\n")
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("cut", i)), "\n")
-    return joined.select(
-        *(F.when(F.col("cut").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else docs[c] for c in docs.columns),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.size("cut"), F.lit(0)).alias("n_removed"),
-        F.coalesce("first_ids", F.array().cast("array<bigint>")).alias("first_ids"),
+    return _cut_documents(docs, edits, min_chars).select(
+        *_columns(docs),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
+        F.coalesce(F.size("_cut"), F.lit(0)).alias("n_removed"),
+        F.coalesce("_first_ids", F.array().cast("array<bigint>")).alias("first_ids"),
     )
 
 
@@ -192,6 +201,6 @@ def deduplicated_lines(spark, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without repeated lines; those of which nothing but white space is left go."""
-    cleaned = without_repeats(docs)
-    return cleaned.where("n_removed = 0 OR text RLIKE '[^ \\\\s]'").select(*docs.columns)
+    """The documents without repeated lines; those of which nothing but white space is left go.
+    Null and empty texts stay as they are."""
+    return _cut_documents(docs, MAX_EDITS, MIN_CHARS).where("_cut IS NULL OR _left RLIKE '[^ \\\\s]'").select(*_columns(docs))
