@@ -7,15 +7,17 @@ length and place allow it, and lines that meet are verified with a banded
 bit-parallel edit distance.
 
 A segment that very many lines share would make too many pairs. There the join
-goes on with what is left of each line once the segment is cut out, which must
-again share a segment, until the groups are small.
+goes on with what is left of each line without the start and end that all of them
+share, or else without the segment, which must again share a segment, until the
+groups are small. Lines that differ only within a few characters, such as a number,
+are linked through the forms that these characters take with gaps, without pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.llm.components import connected_components
@@ -25,7 +27,13 @@ MAX_EDITS = 2
 #: Lines shorter than this stay wherever they occur.
 MIN_CHARS = 30
 #: Lines that may share a segment before the join looks at what is left of them.
-GROUP_LINES = 32
+GROUP_LINES = 256
+#: Characters counted together, to tell most unlike lines apart before they are compared.
+COUNTED = ["an0", "bo1", "cp2", "dq3", "er4", "fs5", "gt6", "hu7", "iv8", "jw9", "kx", "ly", "mz"]
+#: Where lines differ within so few characters, they are linked by the forms of these characters.
+MASKED_CHARS = 12
+#: What stands for a segment that was cut out, and for a gap: no line holds a line break.
+CUT, GAP = "\n", "\n?"
 #: Met segments that are sent to every task, 8 bytes each; more are joined by a shuffle.
 BROADCAST_SEGMENTS = 1_000_000
 
@@ -84,7 +92,8 @@ def _segments(edits: int) -> list[tuple[bool, int, int, int]]:
 
 
 def _keys(lines: DataFrame, edits: int) -> DataFrame:
-    """One row per line and segment looked up: ``key``, ``probe`` and ``rest``, the line without it."""
+    """One row per line and segment looked up: ``key``, whether it is a ``probe`` of another line's
+    segment, and its place in the line (``first``, ``length``)."""
     rows = []
     for probe, longer, i, shift in _segments(edits):
         size = F.length("rest") - longer
@@ -112,36 +121,109 @@ def _live(lines: DataFrame, edits: int) -> DataFrame:
     return _keys(kept(lines.join(ids, "line_id", "left_semi").distinct(), "lines"), edits).join(met, "key")
 
 
+def _counts(line: Column) -> Column:
+    """How often the characters of each counted set occur."""
+    return F.struct(*((F.length(line) - F.length(F.translate(line, chars, ""))).alias(chars) for chars in COUNTED))
+
+
+def _may_be_near(a: Column, b: Column, edits: int) -> Column:
+    """False where the counts of two lines differ by more than the edits can: by two for each."""
+    return reduce(lambda x, y: x + y, (F.abs(a[chars] - b[chars]) for chars in COUNTED)) <= 2 * edits
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """How many characters two strings begin with alike."""
+    other = F.array_position(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(other == 0, F.length(a)).otherwise(other - 1).cast("int")
+
+
+def _frames(rows: DataFrame) -> DataFrame:
+    """For each ``key``: how many characters all its rests share at the start (``head``) and at the end
+    (``tail``), and the most that any has in between (``between``)."""
+    back = F.reverse("rest")
+    found = rows.groupBy("key").agg(
+        _common_start(F.min("rest"), F.max("rest")).alias("head"),
+        _common_start(F.min(back), F.max(back)).alias("back"),
+        F.min(F.length("rest")).alias("least"),
+        F.max(F.length("rest")).alias("most"),
+    )
+    tail = F.least("back", F.col("least") - F.col("head"))
+    return found.select("key", "head", tail.alias("tail"), (F.col("most") - F.col("head") - tail).alias("between"))
+
+
+def _masked(core: Column, edits: int) -> Column:
+    """Hashes of all forms of a short string in which up to ``edits`` gaps replace a character or
+    stand between two. A gap stands for one character or none, so strings with a form in
+    common are that near, and strings that near have one. Cuts are never replaced."""
+
+    def once_more(form: Column) -> Column:
+        def at(i: Column) -> Column:
+            before, after = F.slice(form, 1, i), F.slice(form, i + 1, F.size(form))
+            replaced = F.concat(before, F.array(F.lit(GAP)), F.slice(form, i + 2, F.size(form)))
+            fixed = F.coalesce(F.get(form, i).isin(CUT, GAP), F.lit(True))
+            return F.array(F.concat(before, F.array(F.lit(GAP)), after), F.when(fixed, form).otherwise(replaced))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(form)), at))
+
+    forms = F.array(F.filter(F.split(core, ""), lambda c: c != ""))
+    for _ in range(edits):
+        forms = F.array_distinct(F.flatten(F.transform(forms, once_more)))
+    return F.transform(forms, lambda form: F.xxhash64(form))
+
+
+def _linked_by_form(cores: DataFrame, edits: int) -> DataFrame:
+    """Each line with the lowest one that shares a masked form of its core."""
+    forms = cores.select("line_id", "salt", F.explode(_masked(F.col("core"), edits)).alias("form"))
+    lowest = F.min("line_id").over(Window.partitionBy("salt", "form"))
+    return forms.select(lowest.alias("a"), F.col("line_id").alias("b")).where("a != b").distinct()
+
+
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``line_id`` whose lines (column ``line``, repeats welcome) differ in at
-    most ``edits`` edits."""
+    """Links ``a``, ``b`` between the ``line_id`` of lines (column ``line``, without line breaks, repeats
+    welcome) that differ in at most ``edits`` edits. Any two such lines are linked, directly
+    or, where very many lines are alike, through others."""
     frontier = lines.select("line_id", "line", F.col("line").alias("rest"), F.lit(0).cast("long").alias("salt"))
+    short_core = max(MASKED_CHARS, 3 * (edits + 1))
     found = []
     while True:
-        live = kept(_live(frontier, edits).dropDuplicates(["key", "probe", "line_id"]), "live_segments")
+        live = kept(_live(frontier, edits).dropDuplicates(["key", "probe", "line_id", "first"]), "live_segments")
         sizes = live.groupBy("key").agg(F.count("*").alias("n"))
-        crowded = kept(sizes.where((F.col("n") > GROUP_LINES)).select("key"), "crowded_segments")
-        # a rest no longer than the edits can't be split again; few lines share all but so little
-        ends = (F.length("rest") - F.col("length") <= edits) | (F.col("length") == 0)
-        few = live.join(crowded, "key", "left_anti").union(live.join(crowded, "key", "left_semi").where(ends).select(live.columns))
-        short = few.where("NOT probe").select("key", F.col("line_id").alias("a"), F.col("line").alias("short"))
-        long = few.where("probe").select("key", F.col("line_id").alias("b"), F.col("line").alias("long"))
-        pairs = short.join(long, "key").where("a != b").dropDuplicates(["a", "b"])
+        crowded = sizes.where(F.col("n") > GROUP_LINES).select("key")
+        frames = kept(_frames(live.join(crowded, "key", "left_semi")), "crowded_segments")
+        few = live.join(frames, "key", "left_anti")
+        few = few.select("key", "probe", "line_id", "line", _counts(F.col("line")).alias("counts"))
+        short = few.where("NOT probe").select("key", F.col("line_id").alias("a"), F.col("line").alias("short"), F.col("counts").alias("own"))
+        long = few.where("probe").select("key", F.col("line_id").alias("b"), F.col("line").alias("long"), F.col("counts").alias("other"))
+        # of two lines of one length, either could be the short one
+        once = (F.length("short") < F.length("long")) | (F.col("a") < F.col("b"))
+        likely = once & (F.col("a") != F.col("b")) & _may_be_near(F.col("own"), F.col("other"), edits)
+        # comparing costs far more than the pairs' bytes tell, so their number of parts is fixed
+        parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = short.join(long, "key").where(likely).repartition(parts, "a", "b").dropDuplicates(["a", "b"])
         same = within_edits(F.split("short", ""), F.split("long", ""), edits)
         found.append(kept(pairs.where(same).select("a", "b"), "near_lines"))
+        if frames.isEmpty():
+            return reduce(DataFrame.union, found)
+        framed = live.join(frames, "key").select(
+            *live.columns,
+            "between",
+            (F.col("head") + F.col("tail") >= F.col("length")).alias("shrinks"),
+            F.expr("substring(rest, head + 1, length(rest) - head - tail)").alias("core"),
+            F.expr("xxhash64(salt, substring(rest, 1, head), substring(rest, length(rest) - tail + 1))").alias("frame"),
+        )
+        cores = framed.where(F.col("between") <= short_core).select("line_id", F.col("frame").alias("salt"), "core").distinct()
+        found.append(kept(_linked_by_form(cores, edits), "near_lines"))
+        cut = F.concat(F.expr("substring(rest, 1, first)"), F.lit(CUT), F.expr("substring(rest, first + length + 1)"))
         frontier = (
-            live.join(crowded, "key", "left_semi")
-            .where(~ends)
+            framed.where(F.col("between") > short_core)
             .select(
                 "line_id",
                 "line",
-                F.concat(F.expr("substring(rest, 1, first)"), F.expr("substring(rest, first + length + 1)")).alias("rest"),
-                F.col("key").alias("salt"),
+                F.when(F.col("shrinks"), F.col("core")).otherwise(cut).alias("rest"),
+                F.when(F.col("shrinks"), F.col("frame")).otherwise(F.col("key")).alias("salt"),
             )
             .distinct()
         )
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found)
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

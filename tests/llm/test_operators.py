@@ -141,9 +141,21 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_near_lines_match_brute_force(spark, monkeypatch, edits):
-    monkeypatch.setattr(line_dedup, "GROUP_LINES", 12)  # so that groups are split again
+def classes(links, n):
+    """The lowest member of each number's class."""
+    root = list(range(n))
+    for _ in range(n):
+        before = root[:]
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            return root
+
+
+@pytest.mark.parametrize(("edits", "group"), [(1, 1000), (2, 1000), (1, 12), (2, 12), (2, 3)])
+def test_near_lines_match_brute_force(spark, monkeypatch, edits, group):
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", group)  # small ones are split again
+    monkeypatch.setattr(line_dedup, "MASKED_CHARS", 6)
     rng = random.Random(3)
     lines = set()
     for _ in range(6):
@@ -157,7 +169,28 @@ def test_near_lines_match_brute_force(spark, monkeypatch, edits):
     lines = sorted(lines)
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     found = {tuple(sorted(row)) for row in line_dedup.near_lines(df, edits).collect()}
-    assert found == {(i, j) for j in range(len(lines)) for i in range(j) if edit_distance(lines[i], lines[j]) <= edits}
+    near = {(i, j) for j in range(len(lines)) for i in range(j) if edit_distance(lines[i], lines[j]) <= edits}
+    if group == 1000:
+        assert found == near
+    assert found <= near
+    assert classes(found, len(lines)) == classes(near, len(lines))
+
+
+def test_lines_that_differ_in_numbers_stay_few_rows(spark, monkeypatch):
+    rows, store = [], line_dedup.kept
+
+    def counted(df, name):
+        stored = store(df, name)
+        rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "kept", counted)
+    lines = [f"Parcel {a:04d} left the warehouse for the address you gave us" for a in range(0, 10000, 5)]
+    lines += [f"Parcel {a:04d} left the warehouse for the address you gave them" for a in range(0, 10000, 5)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    roots = {row.node: row.root for row in line_dedup.connected_components(line_dedup.near_lines(df)).collect()}
+    assert [roots[i] for i in range(len(lines))] == [0] * 2000 + [2000] * 2000
+    assert max(rows) <= 100 * len(lines)
 
 
 def test_repeated_lines_leave_the_first(spark):
