@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 from scoutline.llm.storage import kept, read_table, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
-#: Candidates that the trees learn from, half of them to set the threshold. Found and rewritten
-#: ones, right and wrong, each make up a quarter at most.
-TRAINING_CANDIDATES = 20_000
 PRECISION = 0.98
 TREES, DEPTH = 20, 4
 
@@ -183,7 +180,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def accepted_candidates(proposed: DataFrame) -> DataFrame:
     """``proposed`` rows (of ``candidates`` and ``examples``) that no pattern confirms but the trees
-    accept. Without both labels among the training candidates nothing can be learned or accepted."""
+    accept. They learn from half of all candidates and are judged by the others. Without both labels
+    among these nothing can be learned or accepted."""
     layouts = kept(proposed.where("made AND label = 1").select("layout").distinct(), "rewritten_layouts")
     sorts = [
         proposed.where("label = 1 AND NOT made"),
@@ -191,22 +189,25 @@ def accepted_candidates(proposed: DataFrame) -> DataFrame:
         proposed.where("label = 1 AND made"),
         proposed.where("label = 0 AND made"),
     ]
-    sample = reduce(DataFrame.union, [rows.orderBy(F.xxhash64("doc_id", "start")).limit(TRAINING_CANDIDATES // len(sorts)) for rows in sorts])
     # a span and what was made from it fall on the same side
     fit = (F.xxhash64("start", "doc_id") % 2 == 0).alias("fit")
-    sample = kept(sample.select("label", "made", array_to_vector("features").alias("features"), fit), "training_candidates")
-    if sample.where("fit").agg(F.countDistinct("label")).first()[0] < 2:
+    known = reduce(DataFrame.union, sorts).select("label", "made", array_to_vector("features").alias("features"), fit)
+    known = kept(known, "training_candidates")
+    sizes = known.where("fit").groupBy("label", "made").count().collect()
+    if len({row["label"] for row in sizes}) < 2:
         return proposed.where("false")
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(sample.where("fit"))
-    share = vector_to_array("probability")[1]
-    held = trees.transform(sample.where("NOT fit")).select("label", "made", share.alias("p")).toPandas().sort_values("p", ascending=False)
+    # found and rewritten ones, right and wrong, weigh the same, however many there are of each
+    weight = F.coalesce(*[F.when((F.col("label") == r["label"]) & (F.col("made") == r["made"]), max(x["count"] for x in sizes) / r["count"]) for r in sizes])
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(known.where("fit").withColumn("weight", weight))
+    # candidates that the trees can hardly tell apart are taken together or not at all
+    share = F.round(vector_to_array("probability")[1], 4)
+    sorts_of = {"right": "label = 1", "spoilt": "label = 0 AND made", "wrong": "label = 0 AND NOT made"}
+    counts = [F.count_if(F.expr(rule)).alias(name) for name, rule in sorts_of.items()]
+    held = trees.transform(known.where("NOT fit")).groupBy(share.alias("p")).agg(*counts).toPandas().sort_values("p", ascending=False)
     # both labels weigh the same, however rare unconfirmed candidates are; made ones don't outweigh them
-    right, spoilt, wrong = held["label"] == 1, (held["label"] == 0) & held["made"], (held["label"] == 0) & ~held["made"]
-    right, spoilt, wrong = (x.cumsum() / max(1, x.sum()) for x in (right, spoilt, wrong))
+    right, spoilt, wrong = (held[name].cumsum() / max(1, held[name].sum()) for name in sorts_of)
     precision = (right / (right + np.maximum(spoilt, wrong))).to_numpy()
-    # candidates that the trees can't tell apart are taken together or not at all
-    whole = (held["p"] != held["p"].shift(-1)).to_numpy()
-    enough = np.flatnonzero(whole & (precision >= PRECISION) & (np.arange(len(held)) >= 20))
+    enough = np.flatnonzero((precision >= PRECISION) & (held[list(sorts_of)].sum(axis=1).cumsum() > 20).to_numpy())
     if not len(enough):
         return proposed.where("false")
     judged = trees.transform(proposed.where("label = 0 AND NOT made").withColumn("features", array_to_vector("features")))

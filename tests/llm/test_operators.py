@@ -19,6 +19,7 @@ from scoutline.llm import (
     personal_data,
     range_coder,
     simhash,
+    storage,
     token_files,
     tokens,
 )
@@ -342,3 +343,20 @@ def test_chat_round_trip(spark):
     assert found[1].turns_sha256 == hashlib.sha256(told.encode()).hexdigest()
     assert (found[1].n_turns, found[1].loss_chars, found[2].n_turns) == (3, 4, 1)
     assert found[1].loss_sha256 == hashlib.sha256(b"<<|x").hexdigest()
+
+
+def test_personal_data_learns_from_every_candidate(spark, monkeypatch):
+    """All numbers here are made up for the test."""
+    rows = spark.range(12000).selectExpr(
+        "id doc_id", "0L start", "9L end", "3 kind", "double(id % 2) label", "false made", "string(id % 2) layout",
+        "transform(sequence(1, 21), i -> double(i * (id % 2))) features",
+    )
+    stored = {}
+
+    def kept(df, name):
+        stored[name] = storage.kept(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(personal_data, "kept", kept)
+    personal_data.accepted_candidates(rows)
+    assert stored["training_candidates"].count() == 12000
