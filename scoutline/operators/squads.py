@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -17,6 +18,18 @@ MEMBERS_SCHEMA = (
 )
 
 
+def contenders(players: pd.DataFrame, value: str) -> pd.DataFrame:
+    """``players`` without those who can't be in a best squad: as many others as their position has
+    places cost no more and have a greater ``value``."""
+    keep = pd.Series(False, players.index)
+    for position, slots in SQUAD.items():
+        top: list[float] = []
+        for _, same in players[players["posicao_id"] == position].groupby("cents")[value]:
+            top = heapq.nlargest(slots, [*top, *same])
+            keep[same.index] = (same >= top[-1]) | (len(top) < slots)
+    return players[keep]
+
+
 def best_squad(players: pd.DataFrame, value: str, budget: int) -> pd.DataFrame | None:
     """The rows of ``players`` (``posicao_id``, ``cents`` and ``value``) that make the squad with the
     greatest sum of ``value`` for at most ``budget`` cents; None when there is no such squad."""
@@ -27,10 +40,10 @@ def best_squad(players: pd.DataFrame, value: str, budget: int) -> pd.DataFrame |
     if room < 0:
         return None
     best = np.zeros(room + 1)
-    steps = []
+    steps, offered = [], contenders(players, value)
     for position, slots in SQUAD.items():
         layers = [best, *(np.full(room + 1, -np.inf) for _ in range(slots))]
-        for row in players[players["posicao_id"] == position].itertuples():
+        for row in offered[offered["posicao_id"] == position].itertuples():
             cents = row.cents + lift
             if cents > room:
                 continue
@@ -39,13 +52,13 @@ def best_squad(players: pd.DataFrame, value: str, budget: int) -> pd.DataFrame |
                 offer = layers[k - 1][: room + 1 - cents] + getattr(row, value)
                 taken[k, cents:] = offer > layers[k][cents:]
                 layers[k][cents:] = np.maximum(offer, layers[k][cents:])
-            steps.append((position, row.Index, cents, taken))
+            steps.append((position, row.Index, cents, np.packbits(taken, axis=1)))  # kept for every player
         best = layers[slots]
     if best[room] == -np.inf:
         return None
     chosen, left = [], dict(SQUAD)
     for position, index, cents, taken in reversed(steps):
-        if left[position] and taken[left[position], room]:
+        if left[position] and taken[left[position], room // 8] >> (7 - room % 8) & 1:
             chosen.append(index)
             left[position] -= 1
             room -= cents

@@ -95,3 +95,14 @@ def test_market_squad_is_the_best_there_is(spark):
     assert abs(best["forecast"].sum() - squad["forecast"].sum()) < 1e-9
     real = player_rounds(spark, folder).filter("year = 2024 AND entrou_em_campo").groupBy("atleta_id").agg(F.avg("pontos_num").alias("real"))
     assert players.merge(real.toPandas(), on="atleta_id")[["forecast", "real"]].corr().iloc[0, 1] > 0
+
+
+def test_players_who_can_not_be_chosen_are_left_out():
+    rng = random.Random(6)
+    rows = [(p, rng.randint(1, 2000), rng.uniform(-3, 9)) for p in squads.SQUAD for _ in range(2000)]
+    players = pd.DataFrame(rows, columns=["posicao_id", "cents", "value"])
+    left = squads.contenders(players, "value")
+    assert len(left) < 300
+    for row in players.drop(left.index).sample(50, random_state=1).itertuples():
+        better = players[(players["posicao_id"] == row.posicao_id) & (players["cents"] <= row.cents) & (players["value"] > row.value)]
+        assert len(better) >= squads.SQUAD[row.posicao_id]
