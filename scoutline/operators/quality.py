@@ -6,6 +6,10 @@ equal to NaN -- exactly Spark's grouping equality. Every report starts from one
 aggregate over the full row (one output row per distinct row with its number of
 copies); the per-round and per-player reports aggregate that, so no group of
 repeated rows is ever gathered in one task.
+
+Before the rows meet, a task first collapses repeats among those it holds. Few rows repeat, so the
+memory for that grows with the rows of a task; a stored file may hold many millions. The rows are
+therefore dealt into parts of a bounded size first.
 """
 
 from __future__ import annotations
@@ -19,6 +23,20 @@ from scoutline.functions.values import nan_to_null
 from scoutline.sources.tables import RAW_COLUMNS
 
 
+#: Rows that a task collapses at once, on average.
+ROWS_TOGETHER = 500_000
+
+
+def dealt(raw: DataFrame) -> DataFrame:
+    """``raw`` in parts of at most about ``ROWS_TOGETHER`` rows, whatever the sizes of its files. Equal
+    rows are spread like any others."""
+    parts = raw.count() // ROWS_TOGETHER + 1
+    if parts == 1:
+        return raw
+    parts = max(parts, raw.sparkSession.sparkContext.defaultParallelism)
+    return raw.withColumn("_at", F.monotonically_increasing_id()).repartition(parts, "_at").drop("_at")
+
+
 def distinct_rows_with_copies(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One row per group of equal rows with ``copies``, the group's size."""
     return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -26,18 +44,18 @@ def distinct_rows_with_copies(raw: DataFrame, columns: Sequence[str] = RAW_COLUM
 
 def duplicate_round_rows(raw: DataFrame) -> DataFrame:
     """Rows delivered more than once, with their number of copies."""
-    return distinct_rows_with_copies(raw).filter(F.col("copies") >= 2).select(*RAW_COLUMNS, "copies")
+    return distinct_rows_with_copies(dealt(raw)).filter(F.col("copies") >= 2).select(*RAW_COLUMNS, "copies")
 
 
 def dedup_round_rows(raw: DataFrame) -> DataFrame:
     """The raw table with exact repeats collapsed to one row; values unchanged."""
-    return raw.select(*RAW_COLUMNS).distinct()
+    return dealt(raw.select(*RAW_COLUMNS)).distinct()
 
 
 def conflicting_round_rows(raw: DataFrame) -> DataFrame:
     """Players with several distinct rows for one season and round."""
     versions = distinct_rows_with_copies(
-        raw.filter(F.col("atleta_id").isNotNull() & F.col("rodada_id").isNotNull())
+        dealt(raw).filter(F.col("atleta_id").isNotNull() & F.col("rodada_id").isNotNull())
     )
     points = nan_to_null("pontos_num")
     return (
@@ -58,7 +76,7 @@ REPORT_COUNTS = (
 
 def round_quality_report(raw: DataFrame) -> DataFrame:
     """Per season and round: rows, extra copies and counts of missing or odd values."""
-    return quality_counts(distinct_rows_with_copies(raw))
+    return quality_counts(distinct_rows_with_copies(dealt(raw)))
 
 
 def quality_counts(distinct: DataFrame, first: str | None = None) -> DataFrame:
