@@ -7,9 +7,8 @@ aggregate over the full row (one output row per distinct row with its number of
 copies); the per-round and per-player reports aggregate that, so no group of
 repeated rows is ever gathered in one task.
 
-Before the rows meet, a task first collapses repeats among those it holds. Few rows repeat, so the
-memory for that grows with the rows of a task; a stored file may hold many millions. The rows are
-therefore dealt into parts of a bounded size first.
+Few rows repeat, so the memory for collapsing repeats grows with the rows of a task, both before equal
+rows have met and after. Each time the rows are therefore dealt into parts of a bounded size.
 """
 
 from __future__ import annotations
@@ -23,18 +22,11 @@ from scoutline.functions.values import nan_to_null
 from scoutline.sources.tables import RAW_COLUMNS
 
 
+PLAYER_ROUND = ("atleta_id", "year", "rodada_id")
 #: Rows that a task collapses at once, on average.
 ROWS_TOGETHER = 500_000
-
-
-def dealt(raw: DataFrame) -> DataFrame:
-    """``raw`` in parts of at most about ``ROWS_TOGETHER`` rows, whatever the sizes of its files. Equal
-    rows are spread like any others."""
-    parts = raw.count() // ROWS_TOGETHER + 1
-    if parts == 1:
-        return raw
-    parts = max(parts, raw.sparkSession.sparkContext.defaultParallelism)
-    return raw.withColumn("_at", F.monotonically_increasing_id()).repartition(parts, "_at").drop("_at")
+#: Shares of the rows that go to each part, so that the parts are of much the same size.
+_SHARES = 64
 
 
 def distinct_rows_with_copies(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -42,14 +34,37 @@ def distinct_rows_with_copies(raw: DataFrame, columns: Sequence[str] = RAW_COLUM
     return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def parts_of(raw: DataFrame) -> int:
+    """The number of parts that ``raw`` is dealt into: 1 if a task can hold all of it."""
+    parts = raw.count() // ROWS_TOGETHER + 1
+    return parts if parts == 1 else max(parts, raw.sparkSession.sparkContext.defaultParallelism)
+
+
+def dealt(raw: DataFrame, parts: int | None = None) -> DataFrame:
+    """``raw`` in parts of at most about ``ROWS_TOGETHER`` rows, whatever the sizes of its files. Equal
+    rows are spread like any others. Rows of one ``_share`` are in one part."""
+    parts = parts or parts_of(raw)
+    return raw.withColumn("_share", F.monotonically_increasing_id() % (parts * _SHARES)).repartition(parts, "_share")
+
+
+def collapsed_rows(raw: DataFrame, together: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The groups of ``distinct_rows_with_copies``, in parts of a bounded size. Rows that agree in
+    ``together`` end up in one part; repeats are collapsed before, so that many copies don't fill it."""
+    parts = parts_of(raw)
+    if parts == 1:
+        return distinct_rows_with_copies(raw)
+    some = distinct_rows_with_copies(dealt(raw.select(*RAW_COLUMNS), parts), ("_share", *RAW_COLUMNS))
+    return some.repartition(parts, *together).groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("copies"))
+
+
 def duplicate_round_rows(raw: DataFrame) -> DataFrame:
     """Rows delivered more than once, with their number of copies."""
-    return distinct_rows_with_copies(dealt(raw)).filter(F.col("copies") >= 2).select(*RAW_COLUMNS, "copies")
+    return collapsed_rows(raw).filter(F.col("copies") >= 2).select(*RAW_COLUMNS, "copies")
 
 
 def dedup_round_rows(raw: DataFrame) -> DataFrame:
     """The raw table with exact repeats collapsed to one row; values unchanged."""
-    return dealt(raw.select(*RAW_COLUMNS)).distinct()
+    return collapsed_rows(raw).select(*RAW_COLUMNS)
 
 
 def conflicting_round_rows(raw: DataFrame) -> DataFrame:
@@ -59,7 +74,7 @@ def conflicting_round_rows(raw: DataFrame) -> DataFrame:
     )
     points = nan_to_null("pontos_num")
     return (
-        versions.groupBy("atleta_id", "year", "rodada_id")
+        versions.groupBy(*PLAYER_ROUND)
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.min(points).alias("min_pontos"),

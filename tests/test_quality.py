@@ -18,3 +18,14 @@ def test_rows_of_one_large_file_are_collapsed_in_small_parts(spark, monkeypatch,
     small.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(tuple, small.collect())) == whole
+
+
+@pytest.mark.parametrize("report", ["duplicate_round_rows", "dedup_round_rows"])
+def test_collapsed_rows_meet_in_small_parts(spark, monkeypatch, report):
+    n = F.col("id") % 1500
+    raw = spark.range(3000).select(*[n.alias(c) for c in quality.RAW_COLUMNS[:-1]], (F.col("id") % 3000 < 1500).alias("entrou_em_campo"))
+    raw = raw.union(raw).withColumn("pontos_num", F.col("pontos_num").cast("double"))
+    monkeypatch.setattr(quality, "ROWS_TOGETHER", 200)
+    found = getattr(quality, report)(raw)
+    sizes = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 400
