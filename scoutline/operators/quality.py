@@ -91,7 +91,7 @@ REPORT_COUNTS = (
 
 def round_quality_report(raw: DataFrame) -> DataFrame:
     """Per season and round: rows, extra copies and counts of missing or odd values."""
-    return quality_counts(distinct_rows_with_copies(dealt(raw)))
+    return quality_counts(collapsed_rows(raw))
 
 
 def quality_counts(distinct: DataFrame, first: str | None = None) -> DataFrame:
