@@ -69,9 +69,8 @@ def dedup_round_rows(raw: DataFrame) -> DataFrame:
 
 def conflicting_round_rows(raw: DataFrame) -> DataFrame:
     """Players with several distinct rows for one season and round."""
-    versions = distinct_rows_with_copies(
-        dealt(raw).filter(F.col("atleta_id").isNotNull() & F.col("rodada_id").isNotNull())
-    )
+    keyed = raw.filter(F.col("atleta_id").isNotNull() & F.col("rodada_id").isNotNull())
+    versions = collapsed_rows(keyed, PLAYER_ROUND)
     points = nan_to_null("pontos_num")
     return (
         versions.groupBy(*PLAYER_ROUND)

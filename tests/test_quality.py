@@ -20,7 +20,7 @@ def test_rows_of_one_large_file_are_collapsed_in_small_parts(spark, monkeypatch,
     assert sorted(map(tuple, small.collect())) == whole
 
 
-@pytest.mark.parametrize("report", ["duplicate_round_rows", "dedup_round_rows"])
+@pytest.mark.parametrize("report", ["duplicate_round_rows", "dedup_round_rows", "conflicting_round_rows"])
 def test_collapsed_rows_meet_in_small_parts(spark, monkeypatch, report):
     n = F.col("id") % 1500
     raw = spark.range(3000).select(*[n.alias(c) for c in quality.RAW_COLUMNS[:-1]], (F.col("id") % 3000 < 1500).alias("entrou_em_campo"))
@@ -28,4 +28,4 @@ def test_collapsed_rows_meet_in_small_parts(spark, monkeypatch, report):
     monkeypatch.setattr(quality, "ROWS_TOGETHER", 200)
     found = getattr(quality, report)(raw)
     sizes = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
-    assert sum(sizes) == 3000 and max(sizes) <= 400
+    assert sum(sizes) == (1500 if report == "conflicting_round_rows" else 3000) and max(sizes) <= 400
