@@ -4,8 +4,11 @@ import datetime
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from scoutline.operators.market_views import PERIOD_COLUMNS, player_observations, player_periods
 from scoutline.session import new_output_dir
+from scoutline.streaming import ingest
 from scoutline.streaming.batches import BatchTables
 from scoutline.streaming.periods import PERIOD_TABLES, market_periods
 from tests.oracle import assert_same_rows
@@ -35,3 +38,17 @@ def test_late_snapshots_change_periods_as_if_in_time(spark):
         tables.extend(batch, lambda store, observed=observed: store("observations", observed))
         assert_same_rows(market_periods(tables).collect(), plain_periods(rows[:end]))
     assert player_periods(observed.limit(0)).count() == 0 and len(PERIOD_COLUMNS) == 4
+
+
+def test_responses_stored_in_one_file_are_parsed_in_several_tasks(spark):
+    root = new_output_dir(spark, "one_file")
+    body = '{"atletas": [{"atleta_id": 7, "apelido": "Ana"}]}'  # made up for the test
+    responses = spark.range(0, 60, 1, 1).select(
+        F.col("id").alias("snapshot_id"), F.lit(datetime.datetime(2024, 5, 1)).alias("fetched_at"),
+        F.lit("made-up").alias("url"), F.lit(200).alias("http_status"), F.lit(body).alias("body"),
+    )
+    responses.write.parquet(f"{root}/landing")
+    source = ingest.landing_stream(spark, f"{root}/landing", ingest.SNAPSHOT_SCHEMA)
+    ingest.start_snapshot_ingest(source, f"{root}/records", f"{root}/checkpoint").awaitTermination()
+    tasks = spark.read.parquet(f"{root}/records").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in tasks) == 60 and len(tasks) > 1
